@@ -11,16 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.plans import entities, marts, quality
+from listenlake.operators.upsert import upsert_by_key
+from listenlake.plans import activity, entities, marts, migrations, quality, reports, stored
 from listenlake.plans.history import LoadHistory
 from listenlake.plans.quality import DailyBuilds
 from listenlake.sources.tables import Tables
 
 
-def history(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> LoadHistory:
-    """The stored tables after every daily load up to ``run_date`` (all when None)."""
+def history(
+    spark: SparkSession, tables_dir: str, run_date: str | None = None, exclusive: bool = False
+) -> LoadHistory:
+    """The stored tables after every daily load up to ``run_date`` (all when None).
+
+    With ``exclusive`` the loads stop before ``run_date``: the state a load of
+    that date starts from.
+    """
     t = Tables(spark, tables_dir)
-    return LoadHistory(DailyBuilds.of(t.listen_feed(), t.profile_feed()), t.user_store(), run_date)
+    return LoadHistory(DailyBuilds.of(t.listen_feed(), t.profile_feed()), t.user_store(), run_date, exclusive)
 
 
 def _on(df: DataFrame, run_date: str) -> DataFrame:
@@ -102,3 +109,136 @@ def mart_data_tests(spark: SparkSession, tables_dir: str, run_date: str | None =
         h.users,
         h.tracks,
     )
+
+
+# ---- activity over the valid listens of the whole feed -----------------------
+
+def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return entities.valid_listens(Tables(spark, tables_dir).listen_feed())
+
+
+def listens_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.listens_per_day(_valid(spark, tables_dir))
+
+
+def active_users_30_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.active_users_trailing(_valid(spark, tables_dir), 30)
+
+
+def new_listeners_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.new_listeners_per_day(_valid(spark, tables_dir))
+
+
+def user_listening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.user_listening_summary(_valid(spark, tables_dir))
+
+
+def track_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = Tables(spark, tables_dir).listen_feed()
+    return activity.track_popularity(entities.valid_listens(feed), feed)
+
+
+def artist_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = Tables(spark, tables_dir).listen_feed()
+    return activity.artist_popularity(entities.valid_listens(feed), feed)
+
+
+def top3_tracks_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.top_tracks_per_user(_valid(spark, tables_dir), 3)
+
+
+def top_tracks_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.top_tracks_per_month(_valid(spark, tables_dir), 10)
+
+
+def first_listen_each_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.first_listen_each_track(_valid(spark, tables_dir))
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.weekly_retention(_valid(spark, tables_dir))
+
+
+# ---- feed reports ------------------------------------------------------------
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_arrival_report(Tables(spark, tables_dir).listen_feed())
+
+
+def duplicate_listen_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.duplicate_listen_report(Tables(spark, tables_dir).listen_feed())
+
+
+def track_spelling_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.track_spelling_conflicts(Tables(spark, tables_dir).listen_feed())
+
+
+def profile_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.profile_conflicts(Tables(spark, tables_dir).profile_feed())
+
+
+def conform_profile_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.conform_profile_types(Tables(spark, tables_dir).profile_feed())
+
+
+def orphan_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.orphan_listens(t.listen_feed(), t.profile_feed(), t.user_store())
+
+
+def quarantined_listen_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.quarantined_listen_rows(history(spark, tables_dir))
+
+
+def user_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.user_profile_changes(history(spark, tables_dir))
+
+
+# ---- reports over the stored tables ------------------------------------------
+
+def users_without_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    h = history(spark, tables_dir)
+    return stored.users_without_listens(h.users, h.listens)
+
+
+def cohort_activity_by_registration_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    h = history(spark, tables_dir)
+    return stored.cohort_activity_by_registration_year(h.users, h.listens)
+
+
+def enriched_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    h = history(spark, tables_dir)
+    return stored.enriched_listens(h.listens, h.users, h.tracks)
+
+
+def daily_to_weekly_active_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.daily_to_weekly_active_ratio(history(spark, tables_dir).listens)
+
+
+def active_users_daily_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    h = history(spark, tables_dir)
+    return stored.active_users_daily_by_country(h.listens, h.users)
+
+
+def narrow_track_name_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.narrow_track_name_columns(history(spark, tables_dir).tracks)
+
+
+def constraint_report(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Constraints of the stored tables after the previous run date upserted with D's raw builds."""
+    t = Tables(spark, tables_dir)
+    d = run_date or t.last_run_date()
+    before = history(spark, tables_dir, run_date=d, exclusive=True)
+    day = DailyBuilds.of(_on(t.listen_feed(), d), _on(t.profile_feed(), d))
+    stamp = F.to_timestamp_ntz(F.lit(d), F.lit("yyyyMMdd"))
+    users = upsert_by_key(before.users, day.users.drop("run_date"), ["id"], stamp, "replace")
+    tracks = upsert_by_key(before.tracks, day.tracks.drop("run_date"), ["id"], stamp, "replace")
+    listens = upsert_by_key(before.listens, day.listens.drop("run_date"), ["id"], stamp, "keep")
+    return stored.constraint_report(users, tracks, listens).select("table_name", "column_name", "rule", "failures")
+
+
+# ---- schema evolution --------------------------------------------------------
+
+def restore_not_null_legacy_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    legacy = Tables(spark, tables_dir).legacy_tracks()
+    return migrations.nullable_columns_report(legacy, ["release_msid", "release_name"])

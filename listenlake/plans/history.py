@@ -53,10 +53,11 @@ class LoadHistory:
     builds: DailyBuilds
     user_store: DataFrame
     run_date: str | None = None
+    exclusive: bool = False
 
     @cached_property
     def upto(self) -> DailyBuilds:
-        return self.builds.up_to(self.run_date)
+        return self.builds.up_to(self.run_date, self.exclusive)
 
     @cached_property
     def check_counts(self) -> DataFrame:

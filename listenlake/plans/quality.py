@@ -63,11 +63,11 @@ class DailyBuilds:
             entities.build_listens(listen_feed),
         )
 
-    def up_to(self, run_date: str | None) -> "DailyBuilds":
-        """The builds of run dates on or before ``run_date`` (all when None)."""
+    def up_to(self, run_date: str | None, exclusive: bool = False) -> "DailyBuilds":
+        """The builds of run dates on or before ``run_date`` (before it if ``exclusive``; all when None)."""
         if run_date is None:
             return self
-        keep = F.col("run_date") <= F.lit(run_date)
+        keep = (F.col("run_date") < F.lit(run_date)) if exclusive else (F.col("run_date") <= F.lit(run_date))
         return DailyBuilds(*(df.where(keep) for df in (
             self.listen_feed, self.profile_feed, self.users, self.tracks, self.listens)))
 
