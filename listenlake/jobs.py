@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators.upsert import upsert_by_key
-from listenlake.plans import activity, entities, marts, migrations, quality, reports, stored
+from listenlake.plans import activity, entities, marts, migrations, quality, refresh, reports, stored
+from listenlake.schemas import USERS
+from listenlake.session import new_work_dir
+from listenlake.sources import snapshots
+from listenlake.sources.lake import Lake
 from listenlake.plans.history import LoadHistory
 from listenlake.plans.quality import DailyBuilds
 from listenlake.sources.tables import Tables
@@ -242,3 +246,72 @@ def constraint_report(spark: SparkSession, tables_dir: str, run_date: str | None
 def restore_not_null_legacy_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     legacy = Tables(spark, tables_dir).legacy_tracks()
     return migrations.nullable_columns_report(legacy, ["release_msid", "release_name"])
+
+
+def migrate_tracks_schema(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Rewrite legacy tracks into the current schema as a new table version, after checking the key."""
+    legacy = Tables(spark, tables_dir).legacy_tracks()
+    migrations.require_valid_key(legacy, "legacy_tracks", "id")
+    lake = Lake.create(spark, lake_root or new_work_dir(spark, "migrate-tracks"))
+    attempt = lake.start_run("migration")
+    folders = lake.write_table("tracks", migrations.migrate_tracks_schema(legacy), attempt)
+    lake.commit("migration", attempt, {"tracks": folders}, True, "tracks schema migrated")
+    return spark.read.parquet(*folders)
+
+
+def migrate_users_add_profile_columns(users_first_schema: DataFrame) -> DataFrame:
+    """Users under the first schema with the profile columns added, NULL on every existing row."""
+    return migrations.add_columns(users_first_schema, migrations.PROFILE_COLUMNS).select(*USERS.columns)
+
+
+# ---- lake workflows ------------------------------------------------------------
+
+def rebuild_marts(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bring a lake to the state after the last run date, rebuild the marts whole and test them.
+
+    Returns one row per mart: its row count and the summed failures of its tests.
+    """
+    t = Tables(spark, tables_dir)
+    lake = Lake(spark, lake_root or new_work_dir(spark, "marts"))
+    snap = refresh.catch_up(spark, lake.root, t.listen_feed(), t.profile_feed(), t.user_store(), None)
+    tests = refresh.mart_tests(lake, snap.tables).groupBy("mart").agg(F.sum("failures").alias("test_failures"))
+    counts = [
+        lake.read(snap, m).select(F.lit(m).alias("mart"), F.count(F.lit(1)).alias("row_count")) for m in marts.MART_NAMES
+    ]
+    rows = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    return rows.join(tests, "mart").select("mart", "row_count", F.col("test_failures").cast("long"))
+
+
+def backfill_run_dates(
+    spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None,
+    lake_root: str | None = None,
+) -> DataFrame:
+    """Catch a lake up over run dates ``first``..``last`` (default: every run date) and report each date.
+
+    The state after ``last`` is published once; the per-date report equals
+    what one daily refresh per date, in order, would have left.
+    """
+    t = Tables(spark, tables_dir)
+    dates = t.listen_feed().select("run_date").unionByName(t.profile_feed().select("run_date"))
+    bounds = dates.agg(F.min("run_date"), F.max("run_date")).first()
+    first, last = first or bounds[0], last or bounds[1]
+    lake = Lake(spark, lake_root or new_work_dir(spark, "backfill"))
+    refresh.catch_up(spark, lake.root, t.listen_feed(), t.profile_feed(), t.user_store(), last)
+    h = history(spark, tables_dir, last)
+    return refresh.backfill_counts(h, first, last)
+
+
+def incremental_active_users_daily(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The seven-day active-user mart after D, updated from the mart after the previous date."""
+    t = Tables(spark, tables_dir)
+    d = run_date or t.last_run_date()
+    before = history(spark, tables_dir, d, exclusive=True)
+    after = history(spark, tables_dir, d)
+    previous = marts.active_users_daily(before.listens, before.users)
+    added = after.listen_loads.where(F.col("run_date") == F.lit(d)).join(before.listens.select("id"), "id", "left_anti")
+    return refresh.incremental_active_users_daily(previous, after.listens, added, after.users)
+
+
+def read_run_date_snapshot(spark: SparkSession, folder: str, run_date: str) -> DataFrame:
+    """One run date's rows from a folder laid out ``run_date=<YYYYMMDD>/``; only that folder is read."""
+    return snapshots.read_run_date(spark, folder, run_date)

@@ -277,9 +277,12 @@ USER_DAILY_LISTEN_COUNTS = _STATE + """
 SELECT user_id, date, count(*) AS number_of_listens FROM listens GROUP BY user_id, date
 """
 
-MART_DATA_TESTS = _STATE + _AUD + _FIRST_SONG + _TOP3 + f""",
+_MARTS = _STATE + _AUD + _FIRST_SONG + _TOP3 + f""",
 au AS (SELECT date, number_active_users, CAST({_PCT} AS DECIMAL(5,2)) AS percentage_active_users
        FROM aud, (SELECT count(*) AS t FROM users))
+"""
+
+_TESTS = """
 SELECT 'top3_listening_days' AS mart, 'user_id' AS column_name, 'not_null' AS test,
        (SELECT count(*) FROM top3 WHERE user_id IS NULL) AS failures
 UNION ALL SELECT 'top3_listening_days', 'user_name', 'not_null', (SELECT count(*) FROM top3 WHERE user_name IS NULL)
@@ -309,6 +312,31 @@ UNION ALL SELECT 'active_users_daily', 'date', 'unique',
   (SELECT count(*) FROM (SELECT date FROM au WHERE date IS NOT NULL GROUP BY date HAVING count(*) > 1))
 """
 
+MART_DATA_TESTS = _MARTS + _TESTS
+
+REBUILD_MARTS = _MARTS + ", tests AS (" + _TESTS + """)
+SELECT c.mart, c.row_count, CAST(sum(t.failures) AS BIGINT) AS test_failures
+FROM (SELECT 'active_users_daily' AS mart, (SELECT count(*) FROM au) AS row_count
+      UNION ALL SELECT 'first_song_each_user_listen', (SELECT count(*) FROM fs)
+      UNION ALL SELECT 'top3_listening_days', (SELECT count(*) FROM top3)) c
+JOIN tests t ON t.mart = c.mart GROUP BY c.mart, c.row_count
+"""
+
+DAILY_REFRESH = _MARTS + """
+SELECT 'users' AS table_name, (SELECT count(*) FROM users) AS row_count
+UNION ALL SELECT 'tracks', (SELECT count(*) FROM tracks)
+UNION ALL SELECT 'listens', (SELECT count(*) FROM listens)
+UNION ALL SELECT 'active_users_daily', (SELECT count(*) FROM au)
+UNION ALL SELECT 'first_song_each_user_listen', (SELECT count(*) FROM fs)
+UNION ALL SELECT 'top3_listening_days', (SELECT count(*) FROM top3)
+"""
+
+BACKFILL_RUN_DATES = _STATE + """,
+fl AS (SELECT id, min(run_date) AS f FROM ll GROUP BY id)
+SELECT g.run_date, NOT g.failed AS published, (SELECT count(*) FROM fl WHERE f <= g.run_date) AS listens_after
+FROM gate g
+"""
+
 # ---- activity over valid listens ---------------------------------------------
 
 LISTENS_PER_DAY = _VALID + """

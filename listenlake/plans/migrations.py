@@ -10,10 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from listenlake.operators import checks
 
+# The profile columns a later users schema added.
+PROFILE_COLUMNS = StructType([
+    StructField("gender", StringType(), True),
+    StructField("age", IntegerType(), True),
+    StructField("country", StringType(), True),
+    StructField("registered", DateType(), True),
+])
+
 # Columns the current tracks schema no longer has.
 DROPPED_TRACK_COLUMNS = ["release_name", "recording_msid", "artist_msid", "release_msid"]
 
