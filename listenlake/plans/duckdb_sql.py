@@ -657,3 +657,38 @@ INGEST_RAW_ZONE = f"""
 SELECT user_name, listened_at, artist_id, artist_name, track_id, track_name FROM listen_feed
 WHERE run_date = {_LAST_RUN_DATE}
 """
+
+# ---- streaming results, stated over the whole feed ---------------------------------
+
+STREAM_INGEST_LISTEN_FEED = """
+SELECT user_name, listened_at, artist_id, artist_name, track_id, track_name, run_date FROM listen_feed
+"""
+
+STREAM_LISTENS_UPSERT = _feeds() + _BUILDS + """
+SELECT id, any_value(user_id) AS user_id, any_value(track_id) AS track_id, any_value(listened_at) AS listened_at,
+       any_value(date) AS date, min(run_date) AS first_run_date, max(run_date) AS last_run_date
+FROM bl GROUP BY id
+"""
+
+STREAM_LISTENS_PER_DAY = LISTENS_PER_DAY
+
+STREAM_ACTIVE_USERS_DAILY = _VALID + """,
+ud AS (SELECT DISTINCT user_name, date FROM v),
+obs AS (SELECT DISTINCT date FROM v)
+SELECT o.date, (SELECT count(DISTINCT user_name) FROM ud WHERE ud.date BETWEEN o.date - INTERVAL 6 DAY AND o.date)
+       AS active_users
+FROM obs o
+"""
+
+STREAM_FIRST_SONG_EACH_USER = f"""
+WITH r AS (
+  SELECT user_name, track_id, track_name, {_ts('listened_at')} AS listened_at FROM listen_feed
+  WHERE user_name IS NOT NULL AND track_id IS NOT NULL),
+v AS (SELECT * FROM r WHERE listened_at IS NOT NULL),
+m AS (SELECT user_name, min(listened_at) AS m FROM v GROUP BY user_name)
+SELECT v.user_name, v.track_id, min(v.track_name) AS track_name, v.listened_at
+FROM v JOIN m ON m.user_name = v.user_name AND m.m = v.listened_at
+GROUP BY v.user_name, v.track_id, v.listened_at
+"""
+
+STREAM_USER_PROFILES_UPSERT = LOAD_USERS

@@ -46,6 +46,37 @@ def length_violation(df: DataFrame, limits: dict[str, int]):
     return cond
 
 
+def merge_user_loads(stored: DataFrame, loads: DataFrame) -> DataFrame:
+    """A users table after a set of (run_date, user) loads, applied in run-date order.
+
+    Each id takes the values of its latest load, keeps a stored
+    ``date_created`` (or gets its first load's time) and gets
+    ``last_updated`` from its latest load; stored users without a load are
+    unchanged.
+    """
+    latest = loads.groupBy("id").agg(
+        F.max(F.struct("run_date", "user_name", "gender", "age", "country", "registered")).alias("l"),
+        F.min("run_date").alias("first_run"),
+    )
+    merged = stored.alias("s").join(latest.alias("n"), F.col("s.id") == F.col("n.id"), "full")
+    loaded = F.col("n.id").isNotNull()
+    present = F.col("s.id").isNotNull()
+
+    def pick(c):
+        return F.when(loaded, F.col(f"n.l.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+
+    return merged.select(
+        F.coalesce(F.col("n.id"), F.col("s.id")).alias("id"),
+        pick("user_name"),
+        pick("gender"),
+        pick("age").cast("int").alias("age"),
+        pick("country"),
+        pick("registered").cast("date").alias("registered"),
+        F.when(present, F.col("s.date_created")).otherwise(run_ts(F.col("n.first_run"))).alias("date_created"),
+        F.when(loaded, run_ts(F.col("n.l.run_date"))).otherwise(F.col("s.last_updated")).alias("last_updated"),
+    )
+
+
 @dataclass
 class LoadHistory:
     """All daily loads up to ``run_date`` (every run date when None), from ``user_store``."""
@@ -81,28 +112,7 @@ class LoadHistory:
     @cached_property
     def users(self) -> DataFrame:
         """The users table after the loads."""
-        latest = self.user_loads.groupBy("id").agg(
-            F.max(F.struct("run_date", "user_name", "gender", "age", "country", "registered")).alias("l"),
-            F.min("run_date").alias("first_run"),
-        )
-        store = self.user_store.alias("s")
-        merged = store.join(latest.alias("n"), F.col("s.id") == F.col("n.id"), "full")
-        loaded = F.col("n.id").isNotNull()
-        stored = F.col("s.id").isNotNull()
-
-        def pick(c):
-            return F.when(loaded, F.col(f"n.l.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-
-        return merged.select(
-            F.coalesce(F.col("n.id"), F.col("s.id")).alias("id"),
-            pick("user_name"),
-            pick("gender"),
-            pick("age").cast("int").alias("age"),
-            pick("country"),
-            pick("registered").cast("date").alias("registered"),
-            F.when(stored, F.col("s.date_created")).otherwise(run_ts(F.col("n.first_run"))).alias("date_created"),
-            F.when(loaded, run_ts(F.col("n.l.run_date"))).otherwise(F.col("s.last_updated")).alias("last_updated"),
-        )
+        return merge_user_loads(self.user_store, self.user_loads)
 
     @cached_property
     def user_available_from(self) -> DataFrame:

@@ -112,19 +112,15 @@ def catch_up(spark: SparkSession, lake_root: str, listen_feed: DataFrame, profil
 def merge_listens_by_month(lake: Lake, current: list[str], batch: DataFrame, run_date: str, attempt: str) -> list[str]:
     """Upsert a batch of listens into the month folders it touches; other months keep their folders.
 
-    The months a batch touches are at most one per calendar month of its
-    dates, so listing them on the driver is bounded.
+    An id fixes its listen time, hence its month, so a key can only match
+    within its own month folder.
     """
-    batch = _month(batch)
-    touched = sorted(r[0] for r in batch.select(MONTH).distinct().collect())
-    by_month = {p.rsplit(f"{MONTH}=", 1)[1]: p for p in current}
-    old_paths = [by_month[m] for m in touched if m in by_month]
-    old = lake.spark.read.schema(LISTENS.schema).parquet(*old_paths) if old_paths else lake.spark.createDataFrame(
-        [], LISTENS.schema)
-    merged = upsert_by_key(_month(old), batch, ["id"], _stamp(run_date), "keep")
-    rewritten = lake.write_table("listens", merged.select(*LISTENS.columns, MONTH), attempt, partition_by=MONTH)
-    kept = [p for m, p in by_month.items() if m not in touched]
-    return sorted(kept + rewritten)
+
+    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
+        merged = upsert_by_key(_month(old), changes, ["id"], _stamp(run_date), "keep")
+        return merged.select(*LISTENS.columns, MONTH)
+
+    return lake.merge_partitioned("listens", current, _month(batch), MONTH, merge, attempt, LISTENS.schema)
 
 
 def publish_checks(users: DataFrame, tracks: DataFrame, touched_listens: DataFrame, batch: DataFrame) -> DataFrame:

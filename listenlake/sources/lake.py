@@ -65,6 +65,35 @@ class Lake:
         values = self.spark.read.parquet(folder).select(partition_by).distinct().collect()
         return sorted(f"{folder}/{partition_by}={r[0]}" for r in values)
 
+    def merge_partitioned(
+        self,
+        table: str,
+        current: list[str],
+        changes: DataFrame,
+        part_col: str,
+        merge,
+        attempt: str,
+        schema,
+    ) -> list[str]:
+        """Rewrite only the partitions ``changes`` touches; every other partition keeps its folder.
+
+        ``merge(old_rows, changes)`` gets the stored rows of the touched
+        partitions (read with ``schema``) and returns their new rows,
+        including ``part_col``.  The touched partition values are listed on
+        the driver; a partition is a calendar month or day, so the list is
+        bounded by the date span, not by the data.
+        """
+        touched = sorted(r[0] for r in changes.select(part_col).distinct().collect())
+        if not touched:
+            return list(current)
+        by_part = {p.rsplit(f"{part_col}=", 1)[1]: p for p in current}
+        old_paths = [by_part[v] for v in touched if v in by_part]
+        old = (self.spark.read.schema(schema).parquet(*old_paths) if old_paths
+               else self.spark.createDataFrame([], schema))
+        rewritten = self.write_table(table, merge(old, changes), attempt, partition_by=part_col)
+        kept = [p for v, p in by_part.items() if v not in touched]
+        return sorted(kept + rewritten)
+
     # ---- log -----------------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "Lake":
