@@ -29,17 +29,11 @@ INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
 def listen_time(text: Column) -> Column:
     """Zone-less timestamp of a listen-time text, or NULL if unparseable.
 
-    Impossible dates and times (2023-02-30, 24:00:00) are unparseable.
+    Once the pattern has matched, a cast to ``timestamp_ntz`` reads the wall
+    clock time and ignores the zone suffix; impossible dates and times
+    (2023-02-30, 24:00:00) cast to NULL.
     """
-    wall_clock = F.concat_ws(
-        " ",
-        F.regexp_extract(text, LISTEN_TIME_PATTERN, 1),
-        F.regexp_extract(text, LISTEN_TIME_PATTERN, 2),
-    )
-    return F.when(
-        text.rlike(LISTEN_TIME_PATTERN),
-        F.try_to_timestamp(wall_clock, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]")),
-    ).cast("timestamp_ntz")
+    return F.when(text.rlike(LISTEN_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def integer_text(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators.upsert import upsert_by_key
-from listenlake.plans import activity, entities, marts, migrations, quality, refresh, reports, stored
+from listenlake.plans import activity, approx, entities, marts, migrations, quality, refresh, reports, stored
 from listenlake.schemas import USERS
 from listenlake.session import new_work_dir
 from listenlake.sources import snapshots
@@ -315,3 +315,21 @@ def incremental_active_users_daily(spark: SparkSession, tables_dir: str, run_dat
 def read_run_date_snapshot(spark: SparkSession, folder: str, run_date: str) -> DataFrame:
     """One run date's rows from a folder laid out ``run_date=<YYYYMMDD>/``; only that folder is read."""
     return snapshots.read_run_date(spark, folder, run_date)
+
+
+# ---- approximate statistics --------------------------------------------------
+
+def approx_active_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_users_daily(_valid(spark, tables_dir))
+
+
+def approx_listeners_per_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_listeners_per_track(_valid(spark, tables_dir))
+
+
+def approx_listens_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_listens_per_user_quantiles(_valid(spark, tables_dir))
+
+
+def approx_top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_tracks(_valid(spark, tables_dir))

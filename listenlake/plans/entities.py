@@ -104,24 +104,20 @@ def build_listens(listen_feed: DataFrame) -> DataFrame:
 
     Rows lacking a name, track id or time are left out; rows whose time does
     not parse are quarantined (see :func:`unparseable_listen_rows`).  The id
-    hashes the raw time text, so two spellings of one instant are two listens.
+    hashes the raw time text, so two spellings of one instant are two listens
+    and exact repeats collapse.  Repeats are removed with a hash aggregate on
+    the raw (name, track id, time text) before any key is computed, so the
+    hashing runs once per distinct listen.
     """
     rows = parsed_listen_rows(listen_feed).where(F.col("ts").isNotNull())
-    keyed = rows.select(
+    distinct = rows.select("run_date", "user_name", "track_id", "listened_at", "ts").distinct()
+    return distinct.select(
         "run_date",
         uuid5_url(listen_key(F.col("user_name"), F.col("track_id"), F.col("listened_at"))).alias("id"),
-        "user_name",
+        uuid5_url(F.col("user_name")).alias("user_id"),
         "track_id",
-        "ts",
-    )
-    first = keyed.groupBy("run_date", "id").agg(F.min(F.struct("user_name", "track_id", "ts")).alias("r"))
-    return first.select(
-        "run_date",
-        "id",
-        uuid5_url(F.col("r.user_name")).alias("user_id"),
-        F.col("r.track_id").alias("track_id"),
-        F.col("r.ts").alias("listened_at"),
-        F.to_date(F.col("r.ts")).alias("date"),
+        F.col("ts").alias("listened_at"),
+        F.to_date(F.col("ts")).alias("date"),
     )
 
 

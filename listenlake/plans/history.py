@@ -164,13 +164,22 @@ class LoadHistory:
     def with_parents(self, listens: DataFrame, how: str = "inner") -> DataFrame:
         """Attach each listen's user and track availability (``user_from``, ``track_from``).
 
-        ``listens`` needs run_date, user_id and track_id.  Both joins are
-        equi-joins on the parent key against one row per parent; a hot user is
-        split by adaptive skew-join handling rather than sent to one task.
+        ``listens`` needs run_date, user_id and track_id.  Availability is
+        looked up once per distinct (parent, run_date) pair, whose count per
+        parent is bounded by the number of run dates, and joined back on the
+        composite key.  A listener holding a third of all rows is thereby
+        spread over as many join keys as it has run dates instead of landing
+        in one task.
         """
-        users = self.user_available_from.select(F.col("id").alias("user_id"), F.col("available_from").alias("user_from"))
-        tracks = self.track_available_from.select(F.col("id").alias("track_id"), F.col("available_from").alias("track_from"))
-        return listens.join(users, "user_id", how).join(tracks, "track_id", how)
+        out = listens
+        for key, avail, name in (
+            ("user_id", self.user_available_from, "user_from"),
+            ("track_id", self.track_available_from, "track_from"),
+        ):
+            pairs = listens.select(key, "run_date").where(F.col(key).isNotNull()).distinct()
+            resolved = pairs.join(avail.select(F.col("id").alias(key), F.col("available_from").alias(name)), key, "left")
+            out = out.join(resolved, [key, "run_date"], how)
+        return out
 
     @cached_property
     def listen_loads(self) -> DataFrame:
@@ -183,17 +192,26 @@ class LoadHistory:
 
     @cached_property
     def listens(self) -> DataFrame:
-        """The listens table after the loads: one row per id, first values kept."""
+        """The listens table after the loads: one row per id.
+
+        A listen's values are functions of the text its id hashes, so every
+        load of an id carries the same values and per-column aggregates (hash
+        aggregates, combined map-side) pick them exactly.
+        """
         per_id = self.listen_loads.groupBy("id").agg(
-            F.min(F.struct("run_date", "user_id", "track_id", "listened_at", "date")).alias("f"),
+            F.min("user_id").alias("user_id"),
+            F.min("track_id").alias("track_id"),
+            F.min("listened_at").alias("listened_at"),
+            F.min("date").alias("date"),
+            F.min("run_date").alias("first_run"),
             F.max("run_date").alias("last_run"),
         )
         return per_id.select(
             "id",
-            F.col("f.user_id").alias("user_id"),
-            F.col("f.track_id").alias("track_id"),
-            F.col("f.listened_at").alias("listened_at"),
-            F.col("f.date").alias("date"),
-            run_ts(F.col("f.run_date")).alias("date_created"),
+            "user_id",
+            "track_id",
+            "listened_at",
+            "date",
+            run_ts(F.col("first_run")).alias("date_created"),
             run_ts(F.col("last_run")).alias("last_updated"),
         )
