@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: what each query returns, stated independently.
+"""Expected-result SQL for DuckDB: what each query returns, stated independently.
 
 Each constant is one self-contained statement over views named after the
 input tables (``listen_feed``, ``profile_feed``, ``user_store``,

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import loader_clean, run_ts
+from listenlake.operators.skew import attach_by_spread
 from listenlake.plans import quality
 from listenlake.plans.quality import DailyBuilds
 from listenlake.schemas import USERS
@@ -176,9 +177,8 @@ class LoadHistory:
             ("user_id", self.user_available_from, "user_from"),
             ("track_id", self.track_available_from, "track_from"),
         ):
-            pairs = listens.select(key, "run_date").where(F.col(key).isNotNull()).distinct()
-            resolved = pairs.join(avail.select(F.col("id").alias(key), F.col("available_from").alias(name)), key, "left")
-            out = out.join(resolved, [key, "run_date"], how)
+            parents = avail.select(F.col("id").alias(key), F.col("available_from").alias(name))
+            out = attach_by_spread(out, parents, key, "run_date", how)
         return out
 
     @cached_property

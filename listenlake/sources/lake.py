@@ -50,7 +50,9 @@ class Lake:
     def new_attempt(self, run_date: str) -> str:
         return f"{run_date}-{uuid.uuid4().hex[:12]}"
 
-    def write_table(self, table: str, df: DataFrame, attempt: str, partition_by: str | None = None) -> list[str]:
+    def write_table(
+        self, table: str, df: DataFrame, attempt: str, partition_by: str | None = None, values: list[str] | None = None
+    ) -> list[str]:
         """Write ``df`` to a fresh folder and return the folders that make up the table.
 
         With ``partition_by`` the table is laid out one sub-folder per value
@@ -62,8 +64,11 @@ class Lake:
             df.write.mode("errorifexists").parquet(folder)
             return [folder]
         df.write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
-        values = self.spark.read.parquet(folder).select(partition_by).distinct().collect()
-        return sorted(f"{folder}/{partition_by}={r[0]}" for r in values)
+        if values is None:
+            # Partition values come from the folder names of what was written.
+            written = self.spark.read.schema(df.schema).parquet(folder)
+            values = [r[0] for r in written.select(partition_by).distinct().collect()]
+        return sorted(f"{folder}/{partition_by}={v}" for v in values)
 
     def merge_partitioned(
         self,
@@ -90,7 +95,7 @@ class Lake:
         old_paths = [by_part[v] for v in touched if v in by_part]
         old = (self.spark.read.schema(schema).parquet(*old_paths) if old_paths
                else self.spark.createDataFrame([], schema))
-        rewritten = self.write_table(table, merge(old, changes), attempt, partition_by=part_col)
+        rewritten = self.write_table(table, merge(old, changes), attempt, part_col, touched)
         kept = [p for v, p in by_part.items() if v not in touched]
         return sorted(kept + rewritten)
 
@@ -153,3 +158,13 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
+
+    def register_views(self, snapshot: Snapshot, schemas: dict | None = None) -> list[str]:
+        """Expose each table of a snapshot as a temporary view named after it, for SQL users."""
+        schemas = schemas or {}
+        names = []
+        for name in snapshot.tables:
+            self.read(snapshot, name, schemas.get(name)).createOrReplaceTempView(name)
+            names.append(name)
+        return names
+

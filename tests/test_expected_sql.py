@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what that SQL returns on the test tables."""
+"""Every query with expected-result SQL returns exactly what that SQL returns on the test tables."""
 
 import pytest
 
@@ -24,7 +24,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, duck, folder, name):
+def test_matches_expected_sql(spark, duck, folder, name):
     d = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, d), duck(d), getattr(sql, name.upper()), name)
 
