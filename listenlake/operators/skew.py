@@ -25,3 +25,27 @@ def attach_by_spread(
     pairs = facts.select(key, spread).where(F.col(key).isNotNull()).distinct()
     resolved = pairs.join(dimension, key, "inner" if how == "inner" else "left")
     return facts.join(resolved, [key, spread], how)
+
+
+def adaptive_skew_handling(spark) -> bool:
+    """Whether adaptive execution will split skewed join partitions at run time."""
+    conf = spark.conf
+    return (
+        conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    )
+
+
+def attach_dimension(facts: DataFrame, dimension: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Join facts to a dimension on ``key``, safe when one key holds a large share of the facts.
+
+    With adaptive execution, a plain equi-join is best: Spark broadcasts the
+    dimension at run time when its measured size is small (no shuffle of the
+    facts, no skew), and otherwise splits any oversized partition of the fact
+    side across several tasks, replicating the matching dimension rows.
+    Without it, the hot keys are spread over ``spread`` explicitly
+    (:func:`attach_by_spread`).
+    """
+    if adaptive_skew_handling(facts.sparkSession):
+        return facts.join(dimension, key, how)
+    return attach_by_spread(facts, dimension, key, spread, how)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import loader_clean, run_ts
-from listenlake.operators.skew import attach_by_spread
+from listenlake.operators.skew import attach_dimension
 from listenlake.plans import quality
 from listenlake.plans.quality import DailyBuilds
 from listenlake.schemas import USERS
@@ -165,12 +165,10 @@ class LoadHistory:
     def with_parents(self, listens: DataFrame, how: str = "inner") -> DataFrame:
         """Attach each listen's user and track availability (``user_from``, ``track_from``).
 
-        ``listens`` needs run_date, user_id and track_id.  Availability is
-        looked up once per distinct (parent, run_date) pair, whose count per
-        parent is bounded by the number of run dates, and joined back on the
-        composite key.  A listener holding a third of all rows is thereby
-        spread over as many join keys as it has run dates instead of landing
-        in one task.
+        ``listens`` needs run_date, user_id and track_id.  A listener holding a
+        third of all rows must not land in one task: the join is either
+        broadcast or split by adaptive execution, or, without it, spread over
+        the listener's run dates (see :func:`attach_dimension`).
         """
         out = listens
         for key, avail, name in (
@@ -178,7 +176,7 @@ class LoadHistory:
             ("track_id", self.track_available_from, "track_from"),
         ):
             parents = avail.select(F.col("id").alias(key), F.col("available_from").alias(name))
-            out = attach_by_spread(out, parents, key, "run_date", how)
+            out = attach_dimension(out, parents, key, "run_date", how)
         return out
 
     @cached_property

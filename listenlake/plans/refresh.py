@@ -3,8 +3,9 @@
 Steps, in order: land the day's files in the raw zone, build users, tracks
 and listens, run the quality checks and gate, write the day's transformed
 zone, upsert users, then tracks, then listens (listens kept in one folder
-per month, and only the months the day touches rewritten), rebuild the three
-marts, run their data tests and constraint checks, and publish everything
+per month, and only the months the day touches rewritten), bring the three
+marts up to date (equal to a full rebuild, but reading only what the day can
+change), run their data tests and constraint checks, and publish everything
 with one commit record.  A failed gate publishes nothing of the day.
 
 A run stopped at any point leaves only unnamed folders behind; rerunning the
@@ -18,16 +19,19 @@ instead of one refresh per day.
 
 from __future__ import annotations
 
+import datetime
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from listenlake.functions import loader_clean, rounded_percentage
 from listenlake.operators import checks
 from listenlake.operators.rolling import trailing_distinct_count
+from listenlake.operators.topk import top_k_per_group
 from listenlake.operators.upsert import upsert_by_key
 from listenlake.plans import marts, quality
 from listenlake.plans.history import LoadHistory, length_violation
@@ -38,6 +42,13 @@ from listenlake.sources.lake import Lake, Snapshot
 from listenlake.sources.tables import LISTEN_FIELDS, PROFILE_FIELDS
 
 ENTITY_TABLES = ["users", "tracks", "listens"]
+# Stored listens per (user_id, date), kept by month: the base the busiest-days mart is updated from.
+DAY_COUNTS = "user_day_counts"
+DAY_COUNTS_SCHEMA = StructType([
+    StructField("user_id", StringType(), True),
+    StructField("date", DateType(), True),
+    StructField("number_of_listens", LongType(), True),
+])
 PUBLISHED_TABLES = ENTITY_TABLES + marts.MART_NAMES
 MONTH = "month"
 STEPS = ["start", "land", "validate", "transformed", "users", "tracks", "listens", "marts", "checks", "publish"]
@@ -105,6 +116,8 @@ def catch_up(spark: SparkSession, lake_root: str, listen_feed: DataFrame, profil
     users = lake.read(snap, "users", USERS.schema)
     tracks = lake.read(snap, "tracks", TRACKS.schema)
     listens = lake.read(snap, "listens", LISTENS.schema)
+    tables[DAY_COUNTS] = lake.write_table(DAY_COUNTS, _month(marts.user_daily_listen_counts(listens)), attempt,
+                                          partition_by=MONTH)
     tables.update(write_marts(lake, users, tracks, listens, attempt))
     return lake.commit(label, attempt, tables, True, json.dumps({"kind": "catch_up", "exclusive": exclusive}))
 
@@ -216,16 +229,20 @@ def daily_refresh(
     batch = day_listens.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi").join(
         tracks.select(F.col("id").alias("track_id")), "track_id", "left_semi"
     )
-    tables["listens"] = merge_listens_by_month(lake, head.tables.get("listens", []), batch, run_date, attempt)
-    listens = lake.read(Snapshot(0, None, tables), "listens", LISTENS.schema)
+    old_listens = head.tables.get("listens", [])
+    tables["listens"] = merge_listens_by_month(lake, old_listens, batch, run_date, attempt)
+    touched = sorted(set(tables["listens"]) - set(old_listens))
+    touched_listens = _read(spark, touched, LISTENS.schema)
+    # Listens the day inserted: not stored before in the months it touched (an id fixes its month).
+    touched_months = {_month_of(p) for p in touched}
+    before = _read(spark, [p for p in old_listens if _month_of(p) in touched_months], LISTENS.schema)
+    added = batch.join(before.select("id"), "id", "left_anti").persist()
     step("listens")
 
-    tables.update(write_marts(lake, users, tracks, listens, attempt))
+    tables.update(update_marts(lake, head, tables, users, tracks, cleaned.select("id"), added, attempt))
+    added.unpersist()
     step("marts")
 
-    touched = [p for p in tables["listens"] if p not in set(head.tables.get("listens", []))]
-    touched_listens = spark.read.schema(LISTENS.schema).parquet(*touched) if touched else spark.createDataFrame(
-        [], LISTENS.schema)
     violations = [r for r in publish_checks(users, tracks, touched_listens, batch).collect() if r["failures"]]
     if violations:
         raise PublishCheckError(f"run date {run_date} breaks constraints: {violations}")
@@ -238,6 +255,105 @@ def daily_refresh(
     return RefreshResult(run_date, True, snap, report_rows, unfinished)
 
 
+def _month_of(folder: str) -> str:
+    return folder.rsplit(f"{MONTH}=", 1)[1]
+
+
+def _read(spark: SparkSession, folders: list[str], schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def update_marts(
+    lake: Lake,
+    head: Snapshot,
+    tables: dict,
+    users: DataFrame,
+    tracks: DataFrame,
+    loaded_track_ids: DataFrame,
+    added: DataFrame,
+    attempt: str,
+    window_days: int = 7,
+) -> dict:
+    """Bring the three marts and the per-user-day counts up to date after one load.
+
+    Equal to rebuilding them from the stored tables, but reads only what the
+    day can change: the months of the listens it inserted, the users who
+    got listens, and the marts themselves.
+
+    * per-user-day counts: the added listens' counts are added in the months
+      they fall in;
+    * busiest days: counts only grow, so a user's new top days are among
+      their old top days and their updated days;
+    * first listens: a user's earliest listens are their old earliest or
+      their earliest added ones; rows whose track was reloaded get its new
+      names;
+    * seven-day active users: recounted for the dates the added listens can
+      reach, percentages recomputed with the new user total.
+    """
+    spark = lake.spark
+    out = {}
+    user_names = users.select(F.col("id").alias("user_id"), "user_name")
+    track_names = tracks.select(F.col("id").alias("track_id"), "track_name", "artist_name")
+
+    delta = _month(added.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("number_of_listens")))
+
+    def add_counts(old: DataFrame, changes: DataFrame) -> DataFrame:
+        merged = old.alias("o").join(changes.alias("c"), ["user_id", "date"], "full")
+        total = F.coalesce(F.col("o.number_of_listens"), F.lit(0)) + F.coalesce(F.col("c.number_of_listens"), F.lit(0))
+        return _month(merged.select("user_id", "date", total.alias("number_of_listens")))
+
+    out[DAY_COUNTS] = lake.merge_partitioned(
+        DAY_COUNTS, head.tables.get(DAY_COUNTS, []), delta, MONTH, add_counts, attempt, DAY_COUNTS_SCHEMA)
+    rewritten = sorted(set(out[DAY_COUNTS]) - set(head.tables.get(DAY_COUNTS, [])))
+    updated = _read(spark, rewritten, DAY_COUNTS_SCHEMA).join(delta.select("user_id", "date"), ["user_id", "date"],
+                                                              "left_semi")
+    affected = delta.select("user_id").distinct()
+
+    old_top3 = lake.read(head, "top3_listening_days")
+    kept_top3 = old_top3.join(affected, "user_id", "left_anti")
+    candidates = old_top3.join(affected, "user_id", "left_semi").select("user_id", "date", "number_of_listens")
+    candidates = candidates.unionByName(updated).groupBy("user_id", "date").agg(
+        F.max("number_of_listens").alias("number_of_listens"))
+    new_top = top_k_per_group(candidates, ["user_id"], [F.desc("number_of_listens"), F.desc("date")], 3, "_r")
+    new_top3 = new_top.drop("_r").join(user_names, "user_id").select(
+        "user_id", "user_name", "date", "number_of_listens")
+    out["top3_listening_days"] = lake.write_table("top3_listening_days", kept_top3.unionByName(new_top3), attempt)
+
+    old_first = lake.read(head, "first_song_each_user_listen")
+    first_added = top_k_per_group(
+        added.select("user_id", "track_id", "listened_at"), ["user_id"], [F.col("listened_at")], 1, "_r", ties=True
+    ).drop("_r")
+    touched_users = first_added.select("user_id").distinct()
+    pool = old_first.join(touched_users, "user_id", "left_semi").select("user_id", "track_id", "listened_at")
+    earliest = top_k_per_group(pool.unionByName(first_added), ["user_id"], [F.col("listened_at")], 1, "_r",
+                               ties=True).drop("_r")
+    renamed = earliest.join(user_names, "user_id").join(track_names, "track_id")
+    others = old_first.join(touched_users, "user_id", "left_anti")
+    reloaded = loaded_track_ids.select(F.col("id").alias("track_id"))
+    refreshed = others.join(reloaded, "track_id", "left_semi").drop("track_name", "artist_name").join(
+        track_names, "track_id")
+    columns = ["user_id", "user_name", "track_id", "track_name", "artist_name", "listened_at"]
+    first_song = (
+        others.join(reloaded, "track_id", "left_anti").select(*columns)
+        .unionByName(refreshed.select(*columns))
+        .unionByName(renamed.select(*columns))
+    )
+    out["first_song_each_user_listen"] = lake.write_table("first_song_each_user_listen", first_song, attempt)
+
+    bounds = added.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    folders = tables["listens"]
+    if bounds["lo"] is not None:
+        span_lo = (bounds["lo"] - datetime.timedelta(days=window_days - 1)).strftime("%Y-%m")
+        span_hi = (bounds["hi"] + datetime.timedelta(days=window_days - 1)).strftime("%Y-%m")
+        folders = [p for p in folders if span_lo <= _month_of(p) <= span_hi]
+    else:
+        folders = []
+    span = _read(spark, folders, LISTENS.schema)
+    active = incremental_active_users_daily(lake.read(head, "active_users_daily"), span, added, users, window_days)
+    out["active_users_daily"] = lake.write_table("active_users_daily", active, attempt)
+    return out
+
+
 def table_counts(lake: Lake, snapshot: Snapshot) -> DataFrame:
     """Row counts of the published tables of a snapshot."""
     schemas = {"users": USERS.schema, "tracks": TRACKS.schema, "listens": LISTENS.schema}

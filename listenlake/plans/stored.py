@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators import checks
 from listenlake.operators.rolling import trailing_distinct_count, trailing_distinct_count_by
-from listenlake.operators.skew import attach_by_spread
+from listenlake.operators.skew import attach_dimension
 from listenlake.schemas import LISTENS, TRACKS, USERS
 
 
@@ -35,7 +35,7 @@ def enriched_listens(listens: DataFrame, users: DataFrame, tracks: DataFrame) ->
     u = users.select(F.col("id").alias("user_id"), "user_name", "country")
     t = tracks.select(F.col("id").alias("track_id"), "track_name", "artist_name", "artist_id")
     # A listener or track with a large share of all listens is spread over its dates.
-    joined = attach_by_spread(attach_by_spread(listens, u, "user_id", "date"), t, "track_id", "date")
+    joined = attach_dimension(attach_dimension(listens, u, "user_id", "date"), t, "track_id", "date")
     return joined.select(
         F.col("id").alias("listen_id"), "user_name", "country", "track_name", "artist_name", "artist_id",
         "listened_at", "date",

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from listenlake.plans import refresh
+from listenlake.plans import marts, refresh
 from listenlake.plans.history import LoadHistory
 from listenlake.plans.quality import DailyBuilds
 from listenlake.schemas import LISTENS, USERS
@@ -117,6 +117,14 @@ def test_daily_refreshes_equal_the_load_history(spark, work):
         want = h.users if table == "users" else h.listens
         assert rows(lake.read(head, table), spec) == rows(want, spec)
     assert rows(lake.read(head, "tracks"), ["id", "track_name"]) == rows(h.tracks, ["id", "track_name"])
+    # The marts, kept up to date day by day, equal a rebuild from the final tables.
+    rebuilt = {
+        "active_users_daily": marts.active_users_daily(h.listens, h.users),
+        "first_song_each_user_listen": marts.first_song_each_user_listen(h.listens, h.users, h.tracks),
+        "top3_listening_days": marts.top3_listening_days(h.listens, h.users),
+    }
+    for name, want in rebuilt.items():
+        assert rows(lake.read(head, name), want.columns) == rows(want, want.columns), name
     # The loader removed the double quote from the title.
     assert {r["track_name"] for r in lake.read(head, "tracks").collect()} == {"One", "Two"}
 
