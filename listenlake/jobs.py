@@ -23,15 +23,19 @@ from listenlake.sources.tables import Tables
 
 
 def history(
-    spark: SparkSession, tables_dir: str, run_date: str | None = None, exclusive: bool = False
+    spark: SparkSession, tables_dir: str, run_date: str | None = None, exclusive: bool = False,
+    materialize: bool = False,
 ) -> LoadHistory:
     """The stored tables after every daily load up to ``run_date`` (all when None).
 
     With ``exclusive`` the loads stop before ``run_date``: the state a load of
-    that date starts from.
+    that date starts from.  Jobs that read several of the stored tables pass
+    ``materialize`` so each is computed once (see ``LoadHistory``).
     """
     t = Tables(spark, tables_dir)
-    return LoadHistory(DailyBuilds.of(t.listen_feed(), t.profile_feed()), t.user_store(), run_date, exclusive)
+    return LoadHistory(
+        DailyBuilds.of(t.listen_feed(), t.profile_feed()), t.user_store(), run_date, exclusive, materialize
+    )
 
 
 def _on(df: DataFrame, run_date: str) -> DataFrame:
@@ -86,17 +90,17 @@ def load_listens(spark: SparkSession, tables_dir: str, run_date: str | None = No
 # ---- marts -------------------------------------------------------------------
 
 def active_users_daily(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    h = history(spark, tables_dir, run_date)
+    h = history(spark, tables_dir, run_date, materialize=True)
     return marts.active_users_daily(h.listens, h.users)
 
 
 def first_song_each_user_listen(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    h = history(spark, tables_dir, run_date)
+    h = history(spark, tables_dir, run_date, materialize=True)
     return marts.first_song_each_user_listen(h.listens, h.users, h.tracks)
 
 
 def top3_listening_days(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    h = history(spark, tables_dir, run_date)
+    h = history(spark, tables_dir, run_date, materialize=True)
     return marts.top3_listening_days(h.listens, h.users)
 
 
@@ -105,7 +109,7 @@ def user_daily_listen_counts(spark: SparkSession, tables_dir: str, run_date: str
 
 
 def mart_data_tests(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    h = history(spark, tables_dir, run_date)
+    h = history(spark, tables_dir, run_date, materialize=True)
     return marts.mart_data_tests(
         marts.active_users_daily(h.listens, h.users),
         marts.first_song_each_user_listen(h.listens, h.users, h.tracks),
@@ -201,17 +205,17 @@ def user_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reports over the stored tables ------------------------------------------
 
 def users_without_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = history(spark, tables_dir)
+    h = history(spark, tables_dir, materialize=True)
     return stored.users_without_listens(h.users, h.listens)
 
 
 def cohort_activity_by_registration_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = history(spark, tables_dir)
+    h = history(spark, tables_dir, materialize=True)
     return stored.cohort_activity_by_registration_year(h.users, h.listens)
 
 
 def enriched_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = history(spark, tables_dir)
+    h = history(spark, tables_dir, materialize=True)
     return stored.enriched_listens(h.listens, h.users, h.tracks)
 
 
@@ -220,7 +224,7 @@ def daily_to_weekly_active_ratio(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def active_users_daily_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = history(spark, tables_dir)
+    h = history(spark, tables_dir, materialize=True)
     return stored.active_users_daily_by_country(h.listens, h.users)
 
 
@@ -232,7 +236,7 @@ def constraint_report(spark: SparkSession, tables_dir: str, run_date: str | None
     """Constraints of the stored tables after the previous run date upserted with D's raw builds."""
     t = Tables(spark, tables_dir)
     d = run_date or t.last_run_date()
-    before = history(spark, tables_dir, run_date=d, exclusive=True)
+    before = history(spark, tables_dir, run_date=d, exclusive=True, materialize=True)
     day = DailyBuilds.of(_on(t.listen_feed(), d), _on(t.profile_feed(), d))
     stamp = F.to_timestamp_ntz(F.lit(d), F.lit("yyyyMMdd"))
     users = upsert_by_key(before.users, day.users.drop("run_date"), ["id"], stamp, "replace")

@@ -34,6 +34,7 @@ from listenlake.operators.skew import attach_dimension
 from listenlake.plans import quality
 from listenlake.plans.quality import DailyBuilds
 from listenlake.schemas import USERS
+from listenlake.session import shared_dir
 
 # Sorts before every YYYYMMDD run date: users stored before the first load.
 BEFORE_FIRST_RUN = "00000000"
@@ -86,6 +87,19 @@ class LoadHistory:
     user_store: DataFrame
     run_date: str | None = None
     exclusive: bool = False
+    materialize: bool = False
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        """With ``materialize``, write ``df`` once to the checkpoint folder and read it from there.
+
+        Jobs that read several stored tables then compute the gate and each
+        table once, and their lineage stops at the checkpoint, so a lost
+        executor is recovered from files rather than by replaying the feeds.
+        """
+        if not self.materialize:
+            return df
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def upto(self) -> DailyBuilds:
@@ -98,7 +112,7 @@ class LoadHistory:
     @cached_property
     def published_dates(self) -> DataFrame:
         """Run dates whose quality gate passed (one row each; a calendar-sized frame)."""
-        return quality.gate(self.check_counts).where("published").select("run_date")
+        return self._kept(quality.gate(self.check_counts).where("published").select("run_date"))
 
     def _loaded(self, df: DataFrame) -> DataFrame:
         return df.join(F.broadcast(self.published_dates), "run_date", "left_semi")
@@ -113,14 +127,16 @@ class LoadHistory:
     @cached_property
     def users(self) -> DataFrame:
         """The users table after the loads."""
-        return merge_user_loads(self.user_store, self.user_loads)
+        return self._kept(merge_user_loads(self.user_store, self.user_loads))
 
     @cached_property
     def user_available_from(self) -> DataFrame:
         """(id, available_from): the first run date a user is stored on."""
         stored = self.user_store.select("id", F.lit(BEFORE_FIRST_RUN).alias("available_from"))
         loaded = self.user_loads.select("id", F.col("run_date").alias("available_from"))
-        return stored.unionByName(loaded).groupBy("id").agg(F.min("available_from").alias("available_from"))
+        return self._kept(
+            stored.unionByName(loaded).groupBy("id").agg(F.min("available_from").alias("available_from"))
+        )
 
     # ---- tracks ----------------------------------------------------------------
     @cached_property
@@ -147,7 +163,7 @@ class LoadHistory:
             F.max(F.struct("run_date", "track_name", "track_id", "artist_name", "artist_id")).alias("l"),
             F.min("run_date").alias("first_run"),
         )
-        return latest.select(
+        return self._kept(latest.select(
             "id",
             F.col("l.track_name").alias("track_name"),
             F.col("l.track_id").alias("track_id"),
@@ -155,11 +171,11 @@ class LoadHistory:
             F.col("l.artist_id").alias("artist_id"),
             run_ts(F.col("first_run")).alias("date_created"),
             run_ts(F.col("l.run_date")).alias("last_updated"),
-        )
+        ))
 
     @cached_property
     def track_available_from(self) -> DataFrame:
-        return self.track_loads.groupBy("id").agg(F.min("run_date").alias("available_from"))
+        return self._kept(self.track_loads.groupBy("id").agg(F.min("run_date").alias("available_from")))
 
     # ---- listens ---------------------------------------------------------------
     def with_parents(self, listens: DataFrame, how: str = "inner") -> DataFrame:
@@ -204,7 +220,7 @@ class LoadHistory:
             F.min("run_date").alias("first_run"),
             F.max("run_date").alias("last_run"),
         )
-        return per_id.select(
+        return self._kept(per_id.select(
             "id",
             "user_id",
             "track_id",
@@ -212,4 +228,4 @@ class LoadHistory:
             "date",
             run_ts(F.col("first_run")).alias("date_created"),
             run_ts(F.col("last_run")).alias("last_updated"),
-        )
+        ))
