@@ -88,6 +88,13 @@ class LoadHistory:
     run_date: str | None = None
     exclusive: bool = False
     materialize: bool = False
+    materialize_tables: bool | None = None
+
+    def _kept_table(self, df: DataFrame) -> DataFrame:
+        """Like :meth:`_kept` for the final tables, unless ``materialize_tables`` is False."""
+        if self.materialize_tables is False:
+            return df
+        return self._kept(df)
 
     def _kept(self, df: DataFrame) -> DataFrame:
         """With ``materialize``, write ``df`` once to the checkpoint folder and read it from there.
@@ -127,7 +134,7 @@ class LoadHistory:
     @cached_property
     def users(self) -> DataFrame:
         """The users table after the loads."""
-        return self._kept(merge_user_loads(self.user_store, self.user_loads))
+        return self._kept_table(merge_user_loads(self.user_store, self.user_loads))
 
     @cached_property
     def user_available_from(self) -> DataFrame:
@@ -163,7 +170,7 @@ class LoadHistory:
             F.max(F.struct("run_date", "track_name", "track_id", "artist_name", "artist_id")).alias("l"),
             F.min("run_date").alias("first_run"),
         )
-        return self._kept(latest.select(
+        return self._kept_table(latest.select(
             "id",
             F.col("l.track_name").alias("track_name"),
             F.col("l.track_id").alias("track_id"),
@@ -220,7 +227,7 @@ class LoadHistory:
             F.min("run_date").alias("first_run"),
             F.max("run_date").alias("last_run"),
         )
-        return self._kept(per_id.select(
+        return self._kept_table(per_id.select(
             "id",
             "user_id",
             "track_id",

@@ -106,7 +106,9 @@ def catch_up(spark: SparkSession, lake_root: str, listen_feed: DataFrame, profil
     lake = Lake.create(spark, lake_root) if create else Lake(spark, lake_root)
     label = run_date or "all"
     attempt = lake.start_run(label)
-    h = LoadHistory(DailyBuilds.of(listen_feed, profile_feed), user_store, run_date, exclusive)
+    # The gate and parent availability are checkpointed once; the tables are written to the lake below.
+    h = LoadHistory(DailyBuilds.of(listen_feed, profile_feed), user_store, run_date, exclusive,
+                    materialize=True, materialize_tables=False)
     tables = {
         "users": lake.write_table("users", h.users, attempt),
         "tracks": lake.write_table("tracks", h.tracks, attempt),
