@@ -45,6 +45,8 @@ def test_scan_reads_only_needed_columns(spark):
     assert scans and all("artist_name" not in s and "run_date" not in s.split("ReadSchema")[1] for s in scans)
 
 
-def test_top_k_is_limited_before_the_shuffle(spark):
-    plan = plan_of(jobs.top3_tracks_per_user(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in plan
+@pytest.mark.parametrize("name", ["top3_tracks_per_user", "first_listen_each_track", "top_tracks_per_month"])
+def test_top_k_is_limited_before_the_shuffle(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    partial = plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning"))
+    assert "Partial" in plan[partial:plan.index("\n", partial)]
