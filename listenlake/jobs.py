@@ -24,17 +24,20 @@ from listenlake.sources.tables import Tables
 
 def history(
     spark: SparkSession, tables_dir: str, run_date: str | None = None, exclusive: bool = False,
-    materialize: bool = False,
+    materialize: bool = False, materialize_tables: bool | None = None,
 ) -> LoadHistory:
     """The stored tables after every daily load up to ``run_date`` (all when None).
 
     With ``exclusive`` the loads stop before ``run_date``: the state a load of
     that date starts from.  Jobs that read several of the stored tables pass
-    ``materialize`` so each is computed once (see ``LoadHistory``).
+    ``materialize`` so the gate and parent availability are computed once;
+    ``materialize_tables=False`` leaves the tables themselves unmaterialized,
+    which pays when each table is read only once.
     """
     t = Tables(spark, tables_dir)
     return LoadHistory(
-        DailyBuilds.of(t.listen_feed(), t.profile_feed()), t.user_store(), run_date, exclusive, materialize
+        DailyBuilds.of(t.listen_feed(), t.profile_feed()), t.user_store(), run_date, exclusive, materialize,
+        materialize_tables,
     )
 
 
@@ -90,17 +93,17 @@ def load_listens(spark: SparkSession, tables_dir: str, run_date: str | None = No
 # ---- marts -------------------------------------------------------------------
 
 def active_users_daily(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    h = history(spark, tables_dir, run_date, materialize=True)
+    h = history(spark, tables_dir, run_date, materialize=True, materialize_tables=False)
     return marts.active_users_daily(h.listens, h.users)
 
 
 def first_song_each_user_listen(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    h = history(spark, tables_dir, run_date, materialize=True)
+    h = history(spark, tables_dir, run_date, materialize=True, materialize_tables=False)
     return marts.first_song_each_user_listen(h.listens, h.users, h.tracks)
 
 
 def top3_listening_days(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    h = history(spark, tables_dir, run_date, materialize=True)
+    h = history(spark, tables_dir, run_date, materialize=True, materialize_tables=False)
     return marts.top3_listening_days(h.listens, h.users)
 
 
@@ -205,17 +208,17 @@ def user_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reports over the stored tables ------------------------------------------
 
 def users_without_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = history(spark, tables_dir, materialize=True)
+    h = history(spark, tables_dir, materialize=True, materialize_tables=False)
     return stored.users_without_listens(h.users, h.listens)
 
 
 def cohort_activity_by_registration_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = history(spark, tables_dir, materialize=True)
+    h = history(spark, tables_dir, materialize=True, materialize_tables=False)
     return stored.cohort_activity_by_registration_year(h.users, h.listens)
 
 
 def enriched_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = history(spark, tables_dir, materialize=True)
+    h = history(spark, tables_dir, materialize=True, materialize_tables=False)
     return stored.enriched_listens(h.listens, h.users, h.tracks)
 
 
@@ -224,7 +227,7 @@ def daily_to_weekly_active_ratio(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def active_users_daily_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = history(spark, tables_dir, materialize=True)
+    h = history(spark, tables_dir, materialize=True, materialize_tables=False)
     return stored.active_users_daily_by_country(h.listens, h.users)
 
 
