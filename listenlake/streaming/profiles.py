@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from listenlake.plans import entities
 from listenlake.plans.history import length_violation, merge_user_loads
 from listenlake.schemas import USERS
+from listenlake.session import shared_dir
 from listenlake.sources.landing import PROFILE_FILE_SCHEMA
 from listenlake.streaming.listens import run_until_caught_up
 from listenlake.streaming.state import BatchState
@@ -36,7 +37,9 @@ def stream_user_profiles_upsert(
     if start:
         initial = user_store.select(*USERS.columns) if user_store is not None else spark.createDataFrame([], USERS.schema)
         state.start({"users": initial})
-    published = gate.where("published").select("run_date")
+    # The gate is one row per run date; it is computed once, not once per micro-batch.
+    shared_dir(spark)
+    published = gate.where("published").select("run_date").checkpoint(eager=True)
 
     def merge(batch, st, head, attempt):
         built = entities.build_users(batch).join(F.broadcast(published), "run_date", "left_semi")
