@@ -197,12 +197,12 @@ def daily_refresh(
         snap = lake.commit(run_date, attempt, head.tables, False, json.dumps({"gate": "failed"}))
         return RefreshResult(run_date, False, snap, report_rows, unfinished)
 
-    transformed = f"{lake.root}/transformed/{run_date}"
+    transformed = f"{lake.root}/transformed/{run_date}/{attempt}"
     day_users = builds.users.drop("run_date")
     day_tracks = builds.tracks.drop("run_date")
     day_listens = builds.listens.drop("run_date")
     for name, df in (("users", day_users), ("tracks", day_tracks), ("listens", day_listens)):
-        df.write.mode("overwrite").parquet(f"{transformed}/{name}")
+        df.write.mode("errorifexists").parquet(f"{transformed}/{name}")
     step("transformed")
     day_users = spark.read.parquet(f"{transformed}/users")
     day_tracks = spark.read.parquet(f"{transformed}/tracks")

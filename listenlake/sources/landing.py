@@ -1,5 +1,9 @@
 """Landing of tab-separated text files into the raw zone.
 
+Each landing of a run date's file goes to a new ``attempt=<time>-<id>``
+folder under ``raw/<run_date>/<name>``; readers take the latest attempt, so
+landing a date again replaces what readers see without deleting anything.
+
 A landed file is read by position with every field a nullable string and an
 empty field NULL.  By default a double quote is an ordinary character, so
 values such as ``12" Mix`` or ``"Heroes"`` land byte for byte; the
@@ -10,6 +14,8 @@ from the file's are counted as malformed and not landed.
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,21 +60,39 @@ class LandedFile:
     malformed_rows: int
 
 
+ATTEMPT = "attempt"
+
+
+def new_attempt() -> str:
+    """A folder value that sorts after every earlier landing: UTC time, then a random suffix."""
+    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def land_file(
     spark: SparkSession, source: str, target: str, schema: StructType, name: str, quoting: str = "none"
 ) -> LandedFile:
-    """Write one text file's well-formed lines as Parquet at ``target``, replacing what was there.
+    """Write one text file's well-formed lines as Parquet in a new attempt folder under ``target``.
 
-    Row counts are gathered with an observation during the write, so the
-    file is read once.
+    Readers of ``target`` (:func:`read_landed`) see this landing from now
+    on.  Row counts are gathered with an observation during the write, so
+    the file is read once.
     """
     raw = read_tsv(spark, source, schema, quoting)
     obs = Observation(f"landing_{name}")
     bad = F.col(MALFORMED).isNotNull()
     observed = raw.observe(obs, F.count_if(~bad).alias("landed"), F.count_if(bad).alias("malformed"))
-    observed.where(~bad).drop(MALFORMED).write.mode("overwrite").parquet(target)
+    folder = f"{target.rstrip('/')}/{ATTEMPT}={new_attempt()}"
+    observed.where(~bad).drop(MALFORMED).write.mode("errorifexists").parquet(folder)
     m = obs.get
-    return LandedFile(name, target, int(m["landed"]), int(m["malformed"]))
+    return LandedFile(name, folder, int(m["landed"]), int(m["malformed"]))
+
+
+def read_landed(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The latest landing under ``target``; earlier attempts are not read."""
+    with_attempt = StructType(schema.fields + [StructField(ATTEMPT, StringType(), True)])
+    landed = spark.read.schema(with_attempt).parquet(target)
+    latest = landed.agg(F.max(ATTEMPT)).first()[0]
+    return landed.where(F.col(ATTEMPT) == F.lit(latest)).drop(ATTEMPT)
 
 
 def raw_zone_path(lake_root: str, run_date: str, name: str) -> str:
@@ -86,7 +110,8 @@ def ingest_raw_zone(
 ) -> list[LandedFile]:
     """Land one run date's listen and profile files under ``raw/<run_date>/``.
 
-    Only that date's earlier copy is replaced; other dates stay as they were.
+    Only that date's copy, as readers see it, is replaced; other dates stay
+    as they were, and nothing is deleted.
     """
     landed = []
     if listen_file is not None:
@@ -106,9 +131,13 @@ def landing_report(spark: SparkSession, landed: list[LandedFile]) -> DataFrame:
     )
 
 
+RAW_SCHEMAS = {"listens": LISTEN_FILE_SCHEMA, "profiles": PROFILE_FILE_SCHEMA}
+
+
 def read_raw(spark: SparkSession, lake_root: str, run_date: str, name: str) -> DataFrame:
-    """One run date's landed file from the raw zone, with ``run_date`` added."""
-    return spark.read.parquet(raw_zone_path(lake_root, run_date, name)).withColumn("run_date", F.lit(run_date))
+    """One run date's latest landed file from the raw zone, with ``run_date`` added."""
+    landed = read_landed(spark, raw_zone_path(lake_root, run_date, name), RAW_SCHEMAS[name])
+    return landed.withColumn("run_date", F.lit(run_date))
 
 
 def write_tsv_lines(df: DataFrame, columns: list[str], path: str) -> None:

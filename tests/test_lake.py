@@ -202,7 +202,16 @@ def test_landing_counts_malformed_lines_and_keeps_quotes(spark, work):
         f.write(f'u1\t2023-01-01T00:00:00Z\t{R1}\t"Alpha"\t{T1}\t12" Mix\n')
         f.write(f'u2\t2023-01-01T00:00:00Z\t{R1}\t"Alpha\t{T1}\tOne\textra\n')
         f.write("u3\tshort\n")
-    landed = landing.land_file(spark, path, f"{work}/out", landing.LISTEN_FILE_SCHEMA, "listens")
+    target = f"{work}/raw/20230101/listens"
+    landed = landing.land_file(spark, path, target, landing.LISTEN_FILE_SCHEMA, "listens")
     assert (landed.landed_rows, landed.malformed_rows) == (1, 2)
-    got = spark.read.parquet(f"{work}/out").first()
-    assert got["artist_name"] == '"Alpha"' and got["track_name"] == '12" Mix'
+    got = landing.read_landed(spark, target, landing.LISTEN_FILE_SCHEMA).collect()
+    assert len(got) == 1
+    assert got[0]["artist_name"] == '"Alpha"' and got[0]["track_name"] == '12" Mix'
+    # Landing the date again: readers see one copy, the new one; the first is not deleted.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(f"u9\t2023-01-01T00:00:00Z\t{R1}\tBeta\t{T1}\tNine\n")
+    again = landing.land_file(spark, path, target, landing.LISTEN_FILE_SCHEMA, "listens")
+    assert again.path != landed.path and os.path.isdir(landed.path.removeprefix("file:"))
+    got = landing.read_landed(spark, target, landing.LISTEN_FILE_SCHEMA).collect()
+    assert [r["user_name"] for r in got] == ["u9"]
