@@ -48,15 +48,11 @@ def require_valid_key(df: DataFrame, table: str, key: str) -> None:
 
 def migrate_tracks_schema(legacy: DataFrame) -> DataFrame:
     """Tracks under the oldest schema in the current one: track_id = id, artist_id NULL, release columns dropped."""
-    return legacy.select(
-        "id",
-        "track_name",
-        F.col("id").alias("track_id"),
-        "artist_name",
-        F.lit(None).cast("string").alias("artist_id"),
-        "date_created",
-        "last_updated",
-    )
+    current = legacy.drop(*DROPPED_TRACK_COLUMNS).withColumns({
+        "track_id": F.col("id"),
+        "artist_id": F.lit(None).cast("string"),
+    })
+    return current.select("id", "track_name", "track_id", "artist_name", "artist_id", "date_created", "last_updated")
 
 
 def add_columns(df: DataFrame, fields: StructType) -> DataFrame:
