@@ -15,7 +15,8 @@ them are left out, and pairs are only compared if what they share with anyone
 could reach the similarity.  A large group of near copies is never expanded into
 all pairs: its nodes are first compared with one leader for each key, components
 are formed, and only members of keys that still span several components are
-compared with each other.  Every link is confirmed on the full sets.
+compared with each other, where they share one of their rarest shingles.  Every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -142,22 +143,22 @@ def _link(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -
 
     for attempt in range(STAR_ROUNDS + 1):
         members = _open_members(members, labels)
-        leaders = members
         if attempt < STAR_ROUNDS:
             row = F.struct("node", "size", "shared", "component")
             order = F.struct(F.expr("size - shared"), "node") if attempt == 0 else F.xxhash64("node")
             leaders = members.groupBy("key").agg(F.min_by(row, order).alias("leader")).select("key", "leader.*")
-        pairs = materialize(_possible_pairs(members, leaders, percent), "pairs")
+        else:
+            leaders = _rare_shingles(members, texts, shingle_words, percent)
+            members = leaders.where("rarity < coalesce(first_of_smaller, first)")
+        smaller = "true" if attempt < STAR_ROUNDS else "coalesce(l.size <= r.size, true)"
+        pairs = materialize(_possible_pairs(members, leaders, percent, smaller), "pairs")
         links = _confirm(pairs, texts, shingle_words, percent)
         labels = components(links.unionByName(labels.selectExpr("component AS a", "node AS b")))
     return labels
 
 
-def _profiles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, size, shared): set size, and how many of the shingles any other candidate has too.
-
-    Both are null for an id that stands for several texts, which rules nothing out.
-    """
+def _holders(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(shingle, node) for every distinct shingle of every text."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,9 +167,17 @@ def _profiles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
             hashes = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays([signed(hashes), batch.column(0).take(pa.array(rows))], ["shingle", "node"])
 
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "text").mapInArrow(explode, f"shingle long, node {id_type}")
+
+
+def _profiles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, size, shared): set size, and how many of the shingles any other candidate has too.
+
+    Both are null for an id that stands for several texts, which rules nothing out.
+    """
     alone = (
-        texts.select("id", "text")
-        .mapInArrow(explode, f"shingle long, node {texts.schema['id'].dataType.simpleString()}")
+        _holders(texts, shingle_words)
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.max("node").alias("last"))
         .where("node = last")
@@ -179,6 +188,34 @@ def _profiles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFra
     return sizes.join(alone, "node", "left").selectExpr("node", "size", "size - coalesce(alone, 0) AS shared")
 
 
+def _rare_shingles(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The members under new keys: the rarest shingles of each, one of which a linked pair must have in common.
+
+    A set that shares ``percent`` of its shingles misses at most the rest.  So with all
+    shingles in one order, rarest first, linked sets meet within one more than that,
+    and within fewer still of the smaller set's.
+    """
+    nodes = members.select("node", "size", "shared", "component").distinct()
+    holders = materialize(
+        _holders(texts.join(nodes.select(F.col("node").alias("id")), "id", "left_semi"), shingle_words), "holders"
+    )
+    counts = holders.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    rarest = (
+        holders.join(counts, "shingle")
+        .groupBy("node")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+        .join(nodes, "node")
+        .withColumn("alone", F.expr("size - size(ordered)"))
+        .withColumn("first", F.expr(f"coalesce(size - ceil({percent} * size / 100) + 1 - alone, size(ordered))"))
+        .withColumn("first_of_smaller", F.expr(f"size - ceil(2 * {percent} * size / {100 + percent}) + 1 - alone"))
+        .where("first > 0")
+    )
+    return rarest.select(
+        F.posexplode(F.expr("slice(ordered, 1, cast(first AS int)).shingle")).alias("rarity", "key"),
+        "node", "size", "shared", "component", "first", "first_of_smaller",
+    )
+
+
 def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members, with their component, of the keys that span more than one component."""
     labelled = members.select("key", "node", "size", "shared").join(labels, "node", "left")
@@ -187,13 +224,13 @@ def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(labelled.join(spread.where("low < high").select("key"), "key"), "open-keys")
 
 
-def _possible_pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+def _possible_pairs(left: DataFrame, right: DataFrame, percent: int, also: str) -> DataFrame:
     """Distinct pairs that share a key, lie in different components and could be similar enough."""
     common = "least(l.shared, r.shared)"
     similar = f"coalesce(100 * {common} >= {percent} * (l.size + r.size - {common}), true)"
     return (
         left.alias("l")
-        .join(right.alias("r"), F.expr(f"l.key = r.key AND l.component <> r.component AND {similar}"))
+        .join(right.alias("r"), F.expr(f"l.key = r.key AND l.component <> r.component AND {also} AND {similar}"))
         .selectExpr("least(l.node, r.node) AS a", "greatest(l.node, r.node) AS b")
         .distinct()
     )

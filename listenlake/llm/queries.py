@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlake.llm.decontamination import benchmark_overlaps
+from listenlake.llm.line_rules import clean_lines
+from listenlake.llm.line_templates import drop_recurring_lines
 from listenlake.llm.near_duplicates import near_duplicates
+from listenlake.llm.packing import pack_documents
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +23,28 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate component on four-word shingles at a similarity of 0.8."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence, of one of several lengths, and the place in it of every piece of every document."""
+    return pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the boilerplate lines that recur in unrelated documents."""
+    lines = drop_recurring_lines(_table(spark, tables_dir, "documents"))
+    return lines.select("doc_id", "n_lines", "n_dropped_lines", "text")
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics and the line-by-line quality verdict of every document."""
+    judged = clean_lines(_table(spark, tables_dir, "documents"), with_text=False)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_failed_lines", "n_lost_words",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the number of matching words."""
+    return benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -20,8 +20,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+#: Bytes of words, and of words that are runs of letters, digits and non-ASCII characters.
+NOT_SPACE = np.ones(256, dtype=bool)
+NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
+LETTERS = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
 class Block(NamedTuple):
@@ -89,10 +91,10 @@ def substring_hashes(sums: np.ndarray, down: np.ndarray, start: np.ndarray, end:
     return mix((sums[end] - sums[start]) * down[start])
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Byte start and end of every word; a word never runs across two texts."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _IN_WORD[data]
+    inside[:-1] = word_bytes[data]
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     ends = inside[:-1] & ~inside[1:]
@@ -102,10 +104,10 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def words(block: Block, lower: bool = True) -> Words:
+def words(block: Block, lower: bool = True, inside: np.ndarray = NOT_SPACE) -> Words:
     """Find and hash the words of a block, with A-Z lower-cased first unless told otherwise."""
     data = _LOWER[block.data] if lower else block.data
-    start, end = find_words(data, block.bounds)
+    start, end = find_words(data, block.bounds, inside)
     sums, down = prefix_hashes(data)
     return Words(start, end, substring_hashes(sums, down, start, end), np.searchsorted(start, block.bounds))
 
