@@ -8,12 +8,17 @@ over the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listenlake.llm.decontamination import benchmark_overlaps
+from listenlake.llm.html_text import extract_text
+from listenlake.llm.importance import select_like_target
+from listenlake.llm.language_id import identify_language
 from listenlake.llm.line_rules import clean_lines
 from listenlake.llm.line_templates import drop_recurring_lines
 from listenlake.llm.near_duplicates import near_duplicates
 from listenlake.llm.packing import pack_documents
+from listenlake.llm.secrets import KINDS, find_secrets, span_names
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +53,36 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and the number of matching words."""
     return benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_text(_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_words")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_language(docs.select("doc_id", "text"), docs.where(~held_out).select("lang", "text"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_like_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document looks like labelled good, non-toxic text, and whether it was drawn."""
+    good = _table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    scored = select_like_target(_table(spark, tables_dir, "documents").select("doc_id", "text"), good)
+    return scored.select("doc_id", "log_importance", "sampled")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the certain ones, and all spans."""
+    found = find_secrets(_table(spark, tables_dir, "documents"))
+    counts = [
+        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)
+    ]
+    every = F.array_sort(F.concat("base", "linked"))
+    return found.select(
+        "doc_id", *counts, F.sha2(span_names(F.col("base")), 256).alias("base_sha256"), span_names(every).alias("spans")
+    )
