@@ -124,8 +124,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """The main text of every page: (id_col, url_col, text, n_repeated_words).
 
     White space inside a block becomes one space, and blocks are joined by line feeds.
-    ``n_repeated_words`` counts the words outside articles that the page has in common
-    with other pages of its host.  A null page reads as an empty one, and pages without
+    ``n_repeated_words`` counts the words removed because other pages of the host have
+    them too, which only happens to pages without an article.  A null page reads as an empty one, and pages without
     a host are one host.  Rows that repeat a page id are one page for repetition.
     """
     kinds = {c: pages.schema[c].dataType.simpleString() for c in (id_col, url_col)}
@@ -150,10 +150,15 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         .groupBy("page_key")
         .agg(F.collect_set("place").alias("places"))
     )
-    return parsed.join(covered, "page_key", "left").select("id", "url", "text", "rest", "judged", "places").mapInArrow(
+    unsure = parsed.where("judged").join(covered, "page_key", "left").select("id", "url", "rest", "places")
+    unsure = unsure.mapInArrow(
         lambda batches: _keep_unique(batches, [id_col, url_col]),
         f"`{id_col}` {kinds[id_col]}, `{url_col}` {kinds[url_col]}, text string, n_repeated_words long",
     )
+    declared = parsed.where("NOT judged").select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.lit(0).cast("long").alias("n_repeated_words")
+    )
+    return declared.unionByName(unsure)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,19 +197,20 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keep_unique(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Add the unique runs of judged pages to the text."""
+    """The plain text of pages without an article, less its repeated runs."""
     for batch in batches:
         texts, repeated = [], []
-        for text, rest, judged, places in zip(*(batch.column(c) for c in range(2, 6))):
+        for rest, places in zip(batch.column(2), batch.column(3)):
             covered = {p + k for p in places.as_py() or () for k in range(RUN_WORDS)}
-            repeated.append(min(len(covered), len(rest.as_py().split())) if covered else 0)
-            texts.append(_unique_lines(rest.as_py(), covered) if judged.as_py() else text.as_py())
+            plain = rest.as_py().partition("\n\n")[0]
+            repeated.append(sum(k in covered for k in range(len(plain.split()))))
+            texts.append(_unique_lines(plain, covered))
         columns = [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(repeated, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, [*names, "text", "n_repeated_words"])
 
 
-def _unique_lines(rest: str, covered: set[int]) -> str:
-    plain, number, out = rest.partition("\n\n")[0], 0, []
+def _unique_lines(plain: str, covered: set[int]) -> str:
+    number, out = 0, []
     for line in plain.split("\n"):
         own = line.split(" ")
         kept = [word for k, word in enumerate(own, number) if k not in covered]

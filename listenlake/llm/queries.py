@@ -18,6 +18,7 @@ from listenlake.llm.line_rules import clean_lines
 from listenlake.llm.line_templates import drop_recurring_lines
 from listenlake.llm.near_duplicates import near_duplicates
 from listenlake.llm.packing import pack_documents
+from listenlake.llm.repeated_passages import remove_repeated_passages
 from listenlake.llm.secrets import KINDS, find_secrets, span_names
 
 
@@ -86,3 +87,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(span_names(F.col("base")), 256).alias("base_sha256"), span_names(every).alias("spans")
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands elsewhere in passages of 400 bytes or more, and a digest of the rest."""
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
