@@ -262,7 +262,7 @@ def migrate_tracks_schema(spark: SparkSession, tables_dir: str, lake_root: str |
     lake = Lake.create(spark, lake_root or new_work_dir(spark, "migrate-tracks"))
     attempt = lake.start_run("migration")
     folders = lake.write_table("tracks", migrations.migrate_tracks_schema(legacy), attempt)
-    lake.commit("migration", attempt, {"tracks": folders}, True, "tracks schema migrated")
+    lake.commit("migration", attempt, lake.head().tables | {"tracks": folders}, True, "tracks schema migrated")
     return spark.read.parquet(*folders)
 
 

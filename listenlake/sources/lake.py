@@ -102,8 +102,11 @@ class Lake:
     # ---- log -----------------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "Lake":
-        """Start a new lake at an unused folder: an empty state as commit 0."""
+        """Open the lake at a folder; an unused folder gets an empty state as commit 0."""
         lake = cls(spark, root)
+        commits = spark._jvm.org.apache.hadoop.fs.Path(f"{lake.root}/_commits")
+        if commits.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(commits):
+            return lake
         spark.createDataFrame([("genesis", "")], RUN_SCHEMA).coalesce(1).write.json(f"{lake.root}/_runs/genesis")
         record = (0, None, "genesis", False, json.dumps({}), "empty lake")
         spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.json(f"{lake.root}/_commits/seq={0:010d}")

@@ -35,21 +35,29 @@ LISTEN_FILE_SCHEMA = string_schema(LISTEN_FIELDS)
 PROFILE_FILE_SCHEMA = string_schema(PROFILE_FIELDS)
 
 
+def parse_lines(lines: DataFrame, schema: StructType, *also: str) -> DataFrame:
+    """Split text lines (column ``value``) at tabs; adds a ``_malformed`` column holding lines with other field counts."""
+    parts = F.split("value", "\t", -1)
+    fits = F.size(parts) == len(schema)
+    fields = [F.when(fits & (parts[i] != ""), parts[i]).alias(f.name) for i, f in enumerate(schema)]
+    return lines.select(*fields, F.when(~fits, F.col("value")).alias(MALFORMED), *also)
+
+
 def read_tsv(spark: SparkSession, path: str, schema: StructType, quoting: str = "none") -> DataFrame:
     """Read a tab-separated file by position; adds a ``_malformed`` column holding bad lines."""
-    reader = (
+    if quoting == "none":
+        # Not Spark's CSV reader: it skips lines that hold nothing but tabs.
+        return parse_lines(spark.read.option("lineSep", "\n").text(path), schema)
+    if quoting != "csv":
+        raise ValueError(f"unknown quoting {quoting!r}")
+    return (
         spark.read.schema(StructType(schema.fields + [StructField(MALFORMED, StringType(), True)]))
         .option("sep", "\t")
         .option("header", "false")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", MALFORMED)
-        .option("multiLine", "false")
+        .csv(path)
     )
-    if quoting == "none":
-        reader = reader.option("quote", "").option("escape", "")
-    elif quoting != "csv":
-        raise ValueError(f"unknown quoting {quoting!r}")
-    return reader.csv(path)
 
 
 @dataclass
@@ -88,10 +96,14 @@ def land_file(
 
 
 def read_landed(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The latest landing under ``target``; earlier attempts are not read."""
+    """The latest landing under ``target``; earlier attempts are not read.
+
+    The latest is told by its files, not its rows: a landing without rows counts too.
+    """
     with_attempt = StructType(schema.fields + [StructField(ATTEMPT, StringType(), True)])
     landed = spark.read.schema(with_attempt).parquet(target)
-    latest = landed.agg(F.max(ATTEMPT)).first()[0]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(target)
+    latest = files.agg(F.max(F.col(ATTEMPT).cast("string"))).first()[0]
     return landed.where(F.col(ATTEMPT) == F.lit(latest)).drop(ATTEMPT)
 
 

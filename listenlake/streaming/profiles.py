@@ -32,6 +32,10 @@ def stream_user_profiles_upsert(
     ``gate`` has one row per run date with ``published``, the outcome of that
     date's quality checks; a date that failed loads nothing.  ``user_store``
     is the table to start from on the first run.
+
+    A run date may come in several files that fall into different micro-batches.
+    A user's row is chosen from the whole date, so each micro-batch loads the run
+    dates it touches from all their files, and a later one repeats that.
     """
     state = BatchState(spark, state_root, {"users": USERS.schema})
     if start:
@@ -42,7 +46,9 @@ def stream_user_profiles_upsert(
     published = gate.where("published").select("run_date").checkpoint(eager=True)
 
     def merge(batch, st, head, attempt):
-        built = entities.build_users(batch).join(F.broadcast(published), "run_date", "left_semi")
+        touched = F.broadcast(batch.select("run_date").distinct())
+        whole = spark.read.schema(PROFILE_FEED_SCHEMA).parquet(folder).join(touched, "run_date", "left_semi")
+        built = entities.build_users(whole).join(F.broadcast(published), "run_date", "left_semi")
         loads = built.where(~length_violation(built, USERS.max_lengths))
         return {"users": merge_user_loads(st.read(head, "users"), loads)}
 

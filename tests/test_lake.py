@@ -6,11 +6,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from listenlake import jobs
 from listenlake.plans import marts, refresh
 from listenlake.plans.history import LoadHistory
 from listenlake.plans.quality import DailyBuilds
 from listenlake.schemas import LISTENS, USERS
+from listenlake.sources import landing
 from listenlake.sources.lake import Lake
+from tests.conftest import data_dir
 
 # Made-up listeners, tracks and times for the test.
 T1 = "00000000-0000-4000-8000-000000000001"
@@ -215,3 +218,25 @@ def test_landing_counts_malformed_lines_and_keeps_quotes(spark, work):
     assert again.path != landed.path and os.path.isdir(landed.path.removeprefix("file:"))
     got = landing.read_landed(spark, target, landing.LISTEN_FILE_SCHEMA).collect()
     assert [r["user_name"] for r in got] == ["u9"]
+
+
+def test_lines_of_empty_fields_land_and_an_empty_file_replaces(spark, tmp_path):
+    full, empty = tmp_path / "full.tsv", tmp_path / "empty.tsv"
+    full.write_text("a\t\t\t\t\tb\n\t\t\t\t\t\nshort\tline\n")
+    empty.write_text("")
+    target = str(tmp_path / "raw")
+    landed = landing.land_file(spark, str(full), target, landing.LISTEN_FILE_SCHEMA, "listens")
+    assert (landed.landed_rows, landed.malformed_rows) == (2, 1)
+    rows = {tuple(r) for r in landing.read_landed(spark, target, landing.LISTEN_FILE_SCHEMA).collect()}
+    assert rows == {("a", None, None, None, None, "b"), (None,) * 6}
+    landing.land_file(spark, str(empty), target, landing.LISTEN_FILE_SCHEMA, "listens")
+    assert landing.read_landed(spark, target, landing.LISTEN_FILE_SCHEMA).count() == 0
+
+
+def test_lake_jobs_run_again_on_the_same_lake(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    root = str(tmp_path / "lake")
+    first = sorted(jobs.rebuild_marts(spark, folder, root).collect())
+    assert sorted(jobs.rebuild_marts(spark, folder, root).collect()) == first
+    migrated = jobs.migrate_tracks_schema(spark, folder, root).count()
+    assert jobs.migrate_tracks_schema(spark, folder, root).count() == migrated
