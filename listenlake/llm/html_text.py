@@ -125,8 +125,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     White space inside a block becomes one space, and blocks are joined by line feeds.
     ``n_repeated_words`` counts the words removed because other pages of the host have
-    them too, which only happens to pages without an article.  A null page reads as an empty one, and pages without
-    a host are one host.  Rows that repeat a page id are one page for repetition.
+    them too, which only happens to pages without an article.  A null page reads as an
+    empty one, and pages without a host are one host.  Rows that repeat a page id are one page for repetition.
     """
     kinds = {c: pages.schema[c].dataType.simpleString() for c in (id_col, url_col)}
     parsed = materialize(

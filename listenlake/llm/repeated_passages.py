@@ -17,7 +17,6 @@ and what is left is widened until the full length is reached.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,7 +111,6 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             first, strings = first[strings > 0], strings[strings > 0]
             if not len(first):
                 continue
-            # The place of the anchor counts too, so that equal contents are aligned alike.
             content = substring_hashes(sums, down, first, first + strings + length - 1)
             yield pa.RecordBatch.from_arrays(
                 [

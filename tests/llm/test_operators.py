@@ -4,8 +4,8 @@ import html
 import random
 import re
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from listenlake.llm.components import components
 from listenlake.llm.decontamination import benchmark_overlaps, without_benchmark
@@ -212,7 +212,7 @@ def test_forward_algorithm_sums_all_segmentations():
         return sum(ways) + 1e-7 * total(rest[1:])
 
     word = b"abbaab"
-    assert model.log_probability(word_parts(word))[0] == pytest.approx([float(v) for v in __import__("numpy").log(total(word_parts(word)[0]))])
+    assert model.log_probability(word_parts(word))[0] == pytest.approx(np.log(total(word_parts(word)[0])))
     assert _WordScores(model).best([None, "", "12 34", "abba"])[:3] == [("und", 0.0)] * 3
 
 
