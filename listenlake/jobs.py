@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from listenlake.operators.upsert import upsert_by_key
 from listenlake.plans import activity, approx, entities, marts, migrations, quality, refresh, reports, stored
 from listenlake.schemas import USERS
-from listenlake.session import new_work_dir
+from listenlake.session import materialize, new_work_dir
 from listenlake.sources import snapshots
 from listenlake.sources.lake import Lake
 from listenlake.plans.history import LoadHistory
@@ -231,6 +231,10 @@ def active_users_daily_by_country(spark: SparkSession, tables_dir: str) -> DataF
     return stored.active_users_daily_by_country(h.listens, h.users)
 
 
+def hot_key_report(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    return stored.hot_key_report(history(spark, tables_dir, run_date).listens)
+
+
 def narrow_track_name_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.narrow_track_name_columns(history(spark, tables_dir).tracks)
 
@@ -239,13 +243,15 @@ def constraint_report(spark: SparkSession, tables_dir: str, run_date: str | None
     """Constraints of the stored tables after the previous run date upserted with D's raw builds."""
     t = Tables(spark, tables_dir)
     d = run_date or t.last_run_date()
-    before = history(spark, tables_dir, run_date=d, exclusive=True, materialize=True)
+    before = history(spark, tables_dir, run_date=d, exclusive=True, materialize=True, materialize_tables=False)
     day = DailyBuilds.of(_on(t.listen_feed(), d), _on(t.profile_feed(), d))
     stamp = F.to_timestamp_ntz(F.lit(d), F.lit("yyyyMMdd"))
     users = upsert_by_key(before.users, day.users.drop("run_date"), ["id"], stamp, "replace")
     tracks = upsert_by_key(before.tracks, day.tracks.drop("run_date"), ["id"], stamp, "replace")
     listens = upsert_by_key(before.listens, day.listens.drop("run_date"), ["id"], stamp, "keep")
-    return stored.constraint_report(users, tracks, listens).select("table_name", "column_name", "rule", "failures")
+    # Every check reads these tables again.
+    merged = [materialize(df, "merged") for df in (users, tracks, listens)]
+    return stored.constraint_report(*merged).select("table_name", "column_name", "rule", "failures")
 
 
 # ---- schema evolution --------------------------------------------------------
@@ -308,17 +314,6 @@ def backfill_run_dates(
     return refresh.backfill_counts(h, first, last)
 
 
-def incremental_active_users_daily(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    """The seven-day active-user mart after D, updated from the mart after the previous date."""
-    t = Tables(spark, tables_dir)
-    d = run_date or t.last_run_date()
-    before = history(spark, tables_dir, d, exclusive=True)
-    after = history(spark, tables_dir, d)
-    previous = marts.active_users_daily(before.listens, before.users)
-    added = after.listen_loads.where(F.col("run_date") == F.lit(d)).join(before.listens.select("id"), "id", "left_anti")
-    return refresh.incremental_active_users_daily(previous, after.listens, added, after.users)
-
-
 def read_run_date_snapshot(spark: SparkSession, folder: str, run_date: str) -> DataFrame:
     """One run date's rows from a folder laid out ``run_date=<YYYYMMDD>/``; only that folder is read."""
     return snapshots.read_run_date(spark, folder, run_date)
@@ -327,11 +322,11 @@ def read_run_date_snapshot(spark: SparkSession, folder: str, run_date: str) -> D
 # ---- approximate statistics --------------------------------------------------
 
 def approx_active_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_active_users_daily(_valid(spark, tables_dir))
+    return approx.approx_active_users_daily(entities.dated_listen_rows(Tables(spark, tables_dir).listen_feed()))
 
 
 def approx_listeners_per_track(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_listeners_per_track(_valid(spark, tables_dir))
+    return approx.approx_listeners_per_track(entities.dated_listen_rows(Tables(spark, tables_dir).listen_feed()))
 
 
 def approx_listens_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,12 +36,19 @@ def new_listeners_per_day(valid: DataFrame) -> DataFrame:
 
 
 def user_listening_summary(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("user_name").agg(
-        F.count(F.lit(1)).alias("listens"),
-        F.count_distinct("track_id").alias("distinct_tracks"),
-        F.count_distinct("date").alias("active_days"),
-        F.min("listened_at").alias("first_listen"),
-        F.max("listened_at").alias("last_listen"),
+    """Listens, tracks, days and time span per user, from one row per user and track and one per user and day."""
+    per_track = valid.groupBy("user_name", "track_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("listened_at").alias("first"), F.max("listened_at").alias("last")
+    )
+    tracks = per_track.groupBy("user_name").agg(
+        F.sum("n").alias("listens"),
+        F.count(F.lit(1)).alias("distinct_tracks"),
+        F.min("first").alias("first_listen"),
+        F.max("last").alias("last_listen"),
+    )
+    days = valid.select("user_name", "date").distinct().groupBy("user_name").agg(F.count(F.lit(1)).alias("active_days"))
+    return tracks.join(days, "user_name").select(
+        "user_name", "listens", "distinct_tracks", "active_days", "first_listen", "last_listen"
     )
 
 

@@ -1,7 +1,8 @@
 """Approximate listening statistics with stated error bounds.
 
 Distinct counts use HyperLogLog sketches, which merge, so per-day sketches
-combine into any trailing window without revisiting the listens;
+combine into any trailing window without revisiting the listens, and
+ignore repeats, so the rows need not be deduplicated first;
 quantiles use Spark's approximate percentile with a rank error far below
 the 1% these reports allow.
 """
@@ -13,20 +14,18 @@ from pyspark.sql import functions as F
 
 # HLL sketch size 2^14 registers: about 0.8% relative standard error.
 HLL_LG_K = 14
-# Relative standard deviation asked of approx_count_distinct (HLL++).
-DISTINCT_RSD = 0.01
 QUANTILES = [0.5, 0.9, 0.99]
 PERCENTILE_ACCURACY = 10000
 
 
-def approx_active_users_daily(valid: DataFrame, window_days: int = 7) -> DataFrame:
+def approx_active_users_daily(rows: DataFrame, window_days: int = 7) -> DataFrame:
     """Estimated distinct users active in the trailing window, per date with a valid listen.
 
     One sketch per day; each day's sketch is sent to the N dates whose
     window contains it and unioned there.  The dates set is calendar-sized,
     so it is broadcast.
     """
-    daily = valid.groupBy("date").agg(F.hll_sketch_agg("user_name", HLL_LG_K).alias("sketch"))
+    daily = rows.groupBy("date").agg(F.hll_sketch_agg("user_name", HLL_LG_K).alias("sketch"))
     observed = daily.select("date")
     spread = daily.select(
         F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), window_days - 1))).alias("date"), "sketch"
@@ -35,10 +34,10 @@ def approx_active_users_daily(valid: DataFrame, window_days: int = 7) -> DataFra
     return merged.select("date", F.hll_sketch_estimate("sketch").cast("double").alias("active_users_estimate"))
 
 
-def approx_listeners_per_track(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("track_id").agg(
-        F.approx_count_distinct("user_name", DISTINCT_RSD).cast("double").alias("listeners_estimate")
-    )
+def approx_listeners_per_track(rows: DataFrame) -> DataFrame:
+    """Estimated distinct users per track; the sketch of a track with few listeners is small."""
+    sketches = rows.groupBy("track_id").agg(F.hll_sketch_agg("user_name", HLL_LG_K).alias("sketch"))
+    return sketches.select("track_id", F.hll_sketch_estimate("sketch").cast("double").alias("listeners_estimate"))
 
 
 def approx_listens_per_user_quantiles(valid: DataFrame) -> DataFrame:

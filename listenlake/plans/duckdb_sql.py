@@ -271,6 +271,13 @@ top3 AS (
 """
 TOP3_LISTENING_DAYS = _STATE + _TOP3 + "SELECT * FROM top3"
 
+HOT_KEY_REPORT = _STATE + """,
+keys AS (SELECT 'user_id' AS key_column, user_id AS key_value FROM listens
+         UNION ALL SELECT 'track_id', track_id FROM listens)
+SELECT key_column, key_value, count(*) AS listens, count(*) / (SELECT count(*) FROM listens) AS share
+FROM keys GROUP BY key_column, key_value
+"""
+
 USER_DAILY_LISTEN_COUNTS = _STATE + """
 SELECT user_id, date, count(*) AS number_of_listens FROM listens GROUP BY user_id, date
 """

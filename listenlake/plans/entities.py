@@ -126,6 +126,12 @@ def unparseable_listen_rows(listen_feed: DataFrame) -> DataFrame:
     return parsed_listen_rows(listen_feed).where(F.col("ts").isNull()).drop("ts")
 
 
+def dated_listen_rows(listen_feed: DataFrame) -> DataFrame:
+    """(user_name, track_id, date) of every row of a valid listen; repeated listens repeat."""
+    rows = parsed_listen_rows(listen_feed).where(F.col("ts").isNotNull())
+    return rows.select("user_name", "track_id", F.to_date("ts").alias("date"))
+
+
 def valid_listens(listen_feed: DataFrame) -> DataFrame:
     """Distinct (user_name, track_id, listened_at text) over all run dates with a parseable time.
 

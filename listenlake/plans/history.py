@@ -34,7 +34,7 @@ from listenlake.operators.skew import attach_dimension
 from listenlake.plans import quality
 from listenlake.plans.quality import DailyBuilds
 from listenlake.schemas import USERS
-from listenlake.session import shared_dir
+from listenlake.session import materialize
 
 # Sorts before every YYYYMMDD run date: users stored before the first load.
 BEFORE_FIRST_RUN = "00000000"
@@ -97,16 +97,15 @@ class LoadHistory:
         return self._kept(df)
 
     def _kept(self, df: DataFrame) -> DataFrame:
-        """With ``materialize``, write ``df`` once to the checkpoint folder and read it from there.
+        """With ``materialize``, write ``df`` once to the shared folder and read it from there.
 
         Jobs that read several stored tables then compute the gate and each
-        table once, and their lineage stops at the checkpoint, so a lost
+        table once, and their lineage stops at the files, so a lost
         executor is recovered from files rather than by replaying the feeds.
         """
         if not self.materialize:
             return df
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize(df, "stored")
 
     @cached_property
     def upto(self) -> DailyBuilds:

@@ -9,6 +9,7 @@ from listenlake.operators import checks
 from listenlake.operators.rolling import trailing_distinct_count, trailing_distinct_count_by
 from listenlake.operators.skew import attach_dimension
 from listenlake.schemas import LISTENS, TRACKS, USERS
+from listenlake.session import materialize
 
 
 def listener_ids(listens: DataFrame) -> DataFrame:
@@ -59,6 +60,18 @@ def active_users_daily_by_country(listens: DataFrame, users: DataFrame, window_d
     return trailing_distinct_count_by(located, "user_id", ["country"], "date", window_days, "active_users")
 
 
+def hot_key_report(listens: DataFrame) -> DataFrame:
+    """Each listener's and each track's share of the stored listens: which join keys need splitting."""
+    pairs = materialize(listens.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n")), "pair-counts")
+    keys = [
+        F.struct(F.lit(c).alias("key_column"), F.col(c).alias("key_value")) for c in ("user_id", "track_id")
+    ]
+    counts = pairs.select(F.explode(F.array(*keys)).alias("k"), "n").groupBy("k.key_column", "k.key_value").agg(
+        F.sum("n").alias("listens")
+    )
+    return counts.withColumn("share", F.col("listens") / pairs.select(F.sum("n")).scalar())
+
+
 def narrow_track_name_columns(tracks: DataFrame, limit: int = 255) -> DataFrame:
     """Whether track and artist names can be narrowed back to ``limit`` characters."""
     cols = ["track_name", "artist_name"]

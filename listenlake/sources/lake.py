@@ -21,7 +21,6 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "seq long, run_date string, attempt string, published boolean, tables string, notes string"
 RUN_SCHEMA = "attempt string, run_date string"
@@ -57,13 +56,14 @@ class Lake:
 
         With ``partition_by`` the table is laid out one sub-folder per value
         and each sub-folder is returned, so a later version can reuse the
-        untouched ones as they are.
+        untouched ones as they are.  Rows are grouped by value before they
+        are written, and large groups split, so files are few and of even size.
         """
         folder = self.table_folder(table, attempt)
         if partition_by is None:
             df.write.mode("errorifexists").parquet(folder)
             return [folder]
-        df.write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
+        df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
         if values is None:
             # Partition values come from the folder names of what was written.
             written = self.spark.read.schema(df.schema).parquet(folder)
@@ -116,11 +116,19 @@ class Lake:
         return self.spark.read.schema(schema).json(f"{self.root}/{log}/*")
 
     def head(self) -> Snapshot:
-        """The latest committed state (one row reaches the driver)."""
-        commits = self._records("_commits", COMMIT_SCHEMA)
-        rows = commits.orderBy(F.desc("seq")).limit(1).collect()
-        r = rows[0]
-        return Snapshot(r["seq"], r["run_date"], json.loads(r["tables"]), r["published"], r["attempt"])
+        """The latest committed state; older commit records are not read."""
+        for folder in self._commit_folders():
+            r = self.spark.read.schema(COMMIT_SCHEMA).json(folder).first()
+            # A commit that was stopped while it was written left a folder without a record.
+            if r:
+                return Snapshot(r["seq"], r["run_date"], json.loads(r["tables"]), r["published"], r["attempt"])
+        raise FileNotFoundError(f"no commit in {self.root}")
+
+    def _commit_folders(self) -> list[str]:
+        """Folders of the commit log, newest first."""
+        log = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        files = log.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        return sorted((f.getPath().toString() for f in files.listStatus(log)), reverse=True)
 
     def history(self) -> DataFrame:
         """All commit records (one small row per run)."""
@@ -144,8 +152,7 @@ class Lake:
         self, run_date: str, attempt: str, tables: dict[str, list[str]], published: bool = True, notes: str = ""
     ) -> Snapshot:
         """Append one commit record; this single-file write is the publishing step."""
-        current = self.head()
-        seq = current.seq + 1
+        seq = int(self._commit_folders()[0].rsplit("seq=", 1)[1]) + 1
         record = (seq, run_date, attempt, published, json.dumps(tables, sort_keys=True), notes)
         self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.json(
             f"{self.root}/_commits/seq={seq:010d}"

@@ -15,8 +15,8 @@ def run_date_folder(folder: str, run_date: str) -> str:
 
 
 def write_by_run_date(df: DataFrame, folder: str) -> None:
-    """Lay rows out one sub-folder per run date."""
-    df.write.mode("errorifexists").partitionBy("run_date").parquet(folder)
+    """Lay rows out one sub-folder per run date, a large date in several files and a small one in few."""
+    df.hint("rebalance", "run_date").write.mode("errorifexists").partitionBy("run_date").parquet(folder)
 
 
 def read_run_date(spark: SparkSession, folder: str, run_date: str) -> DataFrame:

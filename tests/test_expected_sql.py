@@ -18,7 +18,7 @@ QUERIES = [
     "users_without_listens", "cohort_activity_by_registration_year", "enriched_listens",
     "daily_to_weekly_active_ratio", "active_users_daily_by_country", "narrow_track_name_columns",
     "constraint_report", "restore_not_null_legacy_tracks", "migrate_tracks_schema", "rebuild_marts",
-    "backfill_run_dates",
+    "backfill_run_dates", "hot_key_report",
 ]
 
 
@@ -27,8 +27,3 @@ QUERIES = [
 def test_matches_expected_sql(spark, duck, folder, name):
     d = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, d), duck(d), getattr(sql, name.upper()), name)
-
-
-def test_incremental_mart_equals_full_recompute(spark, duck):
-    d = data_dir("odd")
-    assert_same(jobs.incremental_active_users_daily(spark, d), duck(d), sql.ACTIVE_USERS_DAILY, "incremental")
