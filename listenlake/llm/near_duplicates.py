@@ -15,8 +15,9 @@ them are left out, and pairs are only compared if what they share with anyone
 could reach the similarity.  A large group of near copies is never expanded into
 all pairs: its nodes are first compared with one leader for each key, components
 are formed, and only members of keys that still span several components are
-compared with each other, where they share one of their rarest shingles.  Every
-link is confirmed on the full sets.
+compared with each other, where they share one of their rarest shingles and a
+bitmap of their sets does not rule the pair out.  Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from listenlake.llm.texts import blocks, mix, shingles, signed, words
 CHUNKS, CHUNK_VALUES = 8, 5
 VALUES = CHUNKS * CHUNK_VALUES
 STAR_ROUNDS = 2
+PARITY_BITS = 1024
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _KEPT_VALUES = np.array([
     [chunk * CHUNK_VALUES + value for value in range(CHUNK_VALUES) if value != left_out]
@@ -150,8 +152,8 @@ def _link(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -
         else:
             leaders = _rare_shingles(members, texts, shingle_words, percent)
             members = leaders.where("rarity < coalesce(first_of_smaller, first)")
-        smaller = "true" if attempt < STAR_ROUNDS else "coalesce(l.size <= r.size, true)"
-        pairs = materialize(_possible_pairs(members, leaders, percent, smaller), "pairs")
+        also = "true" if attempt < STAR_ROUNDS else f"coalesce(l.size <= r.size AND {_parities_allow(percent)}, true)"
+        pairs = materialize(_possible_pairs(members, leaders, percent, also), "pairs")
         links = _confirm(pairs, texts, shingle_words, percent)
         labels = components(links.unionByName(labels.selectExpr("component AS a", "node AS b")))
     return labels
@@ -196,15 +198,15 @@ def _rare_shingles(members: DataFrame, texts: DataFrame, shingle_words: int, per
     and within fewer still of the smaller set's.
     """
     nodes = members.select("node", "size", "shared", "component").distinct()
-    holders = materialize(
-        _holders(texts.join(nodes.select(F.col("node").alias("id")), "id", "left_semi"), shingle_words), "holders"
-    )
+    texts = materialize(texts.join(nodes.select(F.col("node").alias("id")), "id", "left_semi"), "open-texts")
+    holders = materialize(_holders(texts, shingle_words), "holders")
     counts = holders.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     rarest = (
         holders.join(counts, "shingle")
         .groupBy("node")
         .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
         .join(nodes, "node")
+        .join(_parities(texts, shingle_words), "node")
         .withColumn("alone", F.expr("size - size(ordered)"))
         .withColumn("first", F.expr(f"coalesce(size - ceil({percent} * size / 100) + 1 - alone, size(ordered))"))
         .withColumn("first_of_smaller", F.expr(f"size - ceil(2 * {percent} * size / {100 + percent}) + 1 - alone"))
@@ -212,10 +214,33 @@ def _rare_shingles(members: DataFrame, texts: DataFrame, shingle_words: int, per
     )
     return rarest.select(
         F.posexplode(F.expr("slice(ordered, 1, cast(first AS int)).shingle")).alias("rarity", "key"),
-        "node", "size", "shared", "component", "first", "first_of_smaller",
+        "node", "size", "shared", "component", "first", "first_of_smaller", "parities",
     )
 
 
+def _parities(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, parities): for each of 1,024 hash buckets, whether the set has an odd number of shingles in it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.zeros((0, PARITY_BITS), np.uint8)]
+            for one in shingle_sets(batch.column(1), shingle_words):
+                buckets = (one % np.uint64(PARITY_BITS)).astype(np.int64)
+                rows.append(np.bincount(buckets, minlength=PARITY_BITS)[None].astype(np.uint8) & 1)
+            bits = np.packbits(np.concatenate(rows), axis=1).view(np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(bits)], ["node", "parities"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    found = texts.select("id", "text").mapInArrow(count, f"node {id_type}, parities array<long>")
+    return found.groupBy("node").agg(F.first("parities").alias("parities"))
+
+
+def _parities_allow(percent: int) -> str:
+    """Whether two sets can be similar enough: each bucket of unlike parity holds a shingle that only one of them has."""
+    unlike = " + ".join(f"bit_count(l.parities[{i}] ^ r.parities[{i}])" for i in range(PARITY_BITS // 64))
+    return f"{100 - percent} * (l.size + r.size) >= {100 + percent} * ({unlike})"
+
+
 def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members, with their component, of the keys that span more than one component."""
     labelled = members.select("key", "node", "size", "shared").join(labels, "node", "left")

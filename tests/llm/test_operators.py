@@ -48,7 +48,9 @@ def shingle_set(text, n):
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("star_rounds", [2, 0])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, star_rounds):
+    monkeypatch.setattr("listenlake.llm.near_duplicates.STAR_ROUNDS", star_rounds)
     rng = random.Random(5)
     texts, bases = dict(ODD), [prose(rng, 120) for _ in range(4)]
     for i in range(10, 130):
