@@ -11,8 +11,10 @@ and what is left is widened until the full length is reached.
    stretch of strings is one row.  Stretches whose anchor is unique fall away.
 2. Stretches that are equal as a whole are repeated as a whole; that settles the
    inside of copied passages and collapses passages with very many copies.
-3. Only at the edges of copied passages, where stretches share an anchor but differ,
-   are the single strings hashed and counted.
+3. At the edges of copied passages, where stretches share an anchor but differ, they
+   are cut into cells of a few strings, at equal distances from the anchor.  Cells are
+   judged like stretches, by the bytes that all their strings have in common.
+4. Only the single strings of cells that still differ are hashed and counted.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from listenlake.llm.storage import materialize
 from listenlake.llm.texts import blocks, prefix_hashes, signed, substring_hashes
 
 LENGTH = 400
-ANCHOR_BYTES = 200
+ANCHOR_BYTES = 128
+CELL_STRINGS = 16
 _PLACE_BITS = np.uint64(31)
 
 
@@ -46,47 +49,62 @@ def remove_repeated_passages(
     source = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text")
     )
-    stretches = materialize(
-        source.select("doc", "text").mapInArrow(
-            lambda batches: _stretches(batches, length), "anchor long, content long, doc long, first int, strings int"
-        ),
-        "stretches",
+    places = "anchor long, content long, doc long, first int, strings int"
+    stretches = source.select("doc", "text").mapInArrow(lambda batches: _stretches(batches, length), places)
+    stretches = _judge(materialize(stretches, "stretches"))
+    cells = _open_texts(source, stretches).mapInArrow(lambda batches: _cells(batches, length), places)
+    cells = _judge(materialize(cells, "cells"))
+    strings = _open_texts(source, cells).mapInArrow(
+        lambda batches: _strings(batches, length), "string long, doc long, first int"
     )
+    strings = materialize(strings, "strings")
+    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    single = strings.join(twice, "string").groupBy("doc").agg(F.collect_set(F.expr("struct(first, 1 AS strings)")).alias("gone"))
+    whole = "transform(filter(places, p -> p.whole), p -> struct(p.first, p.strings)) AS gone"
+    found = (
+        single.unionByName(stretches.selectExpr("doc", whole))
+        .unionByName(cells.selectExpr("doc", whole))
+        .groupBy("doc")
+        .agg(F.flatten(F.collect_list("gone")).alias("gone"))
+        .select("doc", "gone.first", "gone.strings")
+    )
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return source.join(found, "doc", "left").select("id", "text", "first", "strings").mapInArrow(
+        lambda batches: _remove(batches, length, id_col),
+        f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept binary",
+    )
+
+
+def _judge(places: DataFrame) -> DataFrame:
+    """(doc, places) of the stretches or cells that are repeated as a whole, or must be compared more closely.
+
+    Those whose anchor is unique hold no repeated string and fall away.
+    """
     anchors = (
-        stretches.groupBy("anchor")
+        places.groupBy("anchor")
         .agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count("*").alias("n"))
         .where("n > 1")
         .selectExpr("anchor", "low <> high AS differ")
     )
-    shared = materialize(stretches.join(anchors, "anchor"), "shared-stretches")
+    shared = materialize(places.join(anchors, "anchor"), "shared-places")
     contents = shared.groupBy("content").agg(
         (F.count("*") > 1).alias("whole"), F.min(F.struct("doc", "first")).alias("example")
     )
-    # Of equal stretches, one is enough to be compared with those that differ.
+    # Of equal places, one is enough to be compared with those that differ.
     judged = (
         shared.join(contents, "content")
         .withColumn("compare", F.expr("differ AND example.doc = doc AND example.first = first"))
         .where("whole OR compare")
         .groupBy("doc")
-        .agg(F.collect_set(F.struct("first", "strings", "whole", "compare")).alias("stretches"))
+        .agg(F.collect_set(F.struct("first", "strings", "whole", "compare")).alias("places"))
     )
-    judged = materialize(judged, "judged-stretches")
+    return materialize(judged, "judged-places")
 
-    compared = judged.withColumn("stretches", F.expr("filter(stretches, s -> s.compare)")).where("size(stretches) > 0")
-    strings = materialize(
-        source.select("doc", "text").join(compared, "doc").select("doc", "text", "stretches.first", "stretches.strings")
-        .mapInArrow(lambda batches: _strings(batches, length), "string long, doc long, first int"),
-        "strings",
-    )
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = strings.join(twice, "string").groupBy("doc").agg(F.collect_set("first").alias("singles"))
-    wholes = judged.select("doc", F.expr("filter(stretches, s -> s.whole)").alias("wholes"))
-    found = wholes.join(single, "doc", "full").select("doc", "wholes.first", "wholes.strings", "singles")
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return source.join(found, "doc", "left").select("id", "text", "first", "strings", "singles").mapInArrow(
-        lambda batches: _remove(batches, length, id_col),
-        f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept binary",
-    )
+
+def _open_texts(source: DataFrame, judged: DataFrame) -> DataFrame:
+    """The texts with the places (first, strings) that must be compared more closely."""
+    compared = judged.withColumn("places", F.expr("filter(places, p -> p.compare)")).where("size(places) > 0")
+    return source.select("doc", "text").join(compared, "doc").select("doc", "text", "places.first", "places.strings")
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -134,8 +152,45 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _cells(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The listed stretches in cells of a few strings, each with the bytes common to its strings as anchor."""
+    anchor_bytes, size = min(ANCHOR_BYTES, length), min(CELL_STRINGS, length)
+    for batch in batches:
+        firsts, counts = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+        for block in blocks(batch.column(1)):
+            sums, down = prefix_hashes(block.data)
+            own = range(block.first, block.last)
+            row = np.repeat(np.arange(block.first, block.last), [len(firsts[r]) for r in own])
+            first = np.concatenate([firsts[r] for r in own]) + block.bounds[row - block.first]
+            strings = np.concatenate([counts[r] for r in own])
+            anchor = np.empty_like(first)
+            for part in range(0, len(first), 1024):
+                window = first[part : part + 1024, None] + np.arange(length - anchor_bytes + 1)
+                hashes = substring_hashes(sums, down, window, window + anchor_bytes)
+                anchor[part : part + 1024] = window[:, 0] + np.argmin(hashes >> _PLACE_BITS, axis=1)
+            stretch = np.repeat(np.arange(len(first)), strings)
+            place = np.arange(len(stretch)) + (first - np.cumsum(strings) + strings)[stretch]
+            cell = (anchor[stretch] - place) // size
+            new = np.ones(len(cell), bool)
+            new[1:] = (cell[1:] != cell[:-1]) | (stretch[1:] != stretch[:-1])
+            begin = np.flatnonzero(new)
+            strings = np.diff(np.append(begin, len(cell)))
+            common = anchor[stretch[begin]] - cell[begin] * size
+            row, place = row[stretch[begin]], place[begin]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    signed(substring_hashes(sums, down, common, common + length - size + 1)),
+                    signed(substring_hashes(sums, down, place, place + strings + length - 1)),
+                    batch.column(0).take(pa.array(row)),
+                    pa.array(place - block.bounds[row - block.first], pa.int32()),
+                    pa.array(strings, pa.int32()),
+                ],
+                ["anchor", "content", "doc", "first", "strings"],
+            )
+
+
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Every single string of the listed stretches."""
+    """Every single string of the listed cells."""
     for batch in batches:
         firsts, counts = batch.column(2).to_pylist(), batch.column(3).to_pylist()
         for block in blocks(batch.column(1)):
@@ -160,13 +215,11 @@ def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _remove(batches: Iterator[pa.RecordBatch], length: int, id_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, spans, kept = [], [], [], []
-        for text, first, strings, singles in zip(*(batch.column(c) for c in range(1, 5))):
+        for text, first, strings in zip(*(batch.column(c) for c in range(1, 4))):
             raw = (text.as_py() or "").encode()
             cover = np.zeros(len(raw) + 1, np.int64)
-            begins = np.array([*(first.as_py() or ()), *(singles.as_py() or ())], np.int64)
-            ends = begins + length
-            if first.as_py():
-                ends[: len(first)] += np.array(strings.as_py()) - 1
+            begins = np.array(first.as_py() or (), np.int64)
+            ends = begins + np.array(strings.as_py() or (), np.int64) + length - 1
             np.add.at(cover, begins, 1)
             np.add.at(cover, ends, -1)
             gone = np.cumsum(cover)[:-1] > 0

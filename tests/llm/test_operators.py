@@ -85,15 +85,17 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    rng = random.Random(3)
-    shared = [prose(rng, 30) for _ in range(3)]
+@pytest.mark.parametrize("length", [60, 400])
+def test_repeated_passages_equal_brute_force(spark, length):
+    rng, scale = random.Random(3), length // 60
+    shared = [prose(rng, 30 * scale) for _ in range(3)]
     texts = dict(ODD)
     for i in range(10, 40):
-        texts[i] = prose(rng, 20) + " é " + (rng.choice(shared)[rng.randrange(40) :] if i % 3 else "") + prose(rng, 15)
+        copied = rng.choice(shared)[rng.randrange(40 * scale) :] if i % 3 else ""
+        texts[i] = prose(rng, 20 * scale) + " é " + copied + prose(rng, 15)
     texts[50] = texts[10]
     texts[51] = shared[0] * 2
-    length, starts = 60, {}
+    starts = {}
     raw = {i: (t or "").encode() for i, t in texts.items()}
     for i, data in raw.items():
         for at in range(len(data) - length + 1):
