@@ -147,6 +147,33 @@ def test_recurring_lines_go_and_copied_documents_stay(spark):
         assert found[i].text == expected and found[i].n_dropped_lines == (i < 40)
 
 
+def test_different_lines_with_one_opening_stay(spark):
+    rng = random.Random(12)
+    openings = ["Was found that", "12 7 2024"]
+    rows = [
+        (100 * k + i, f"{prose(rng, 9)}\n{openings[k % 2]} {' '.join(rng.sample(WORDS, size))}\n{prose(rng, 9)}", "")
+        for k, size in enumerate((2, 3, 9, 9))
+        for i in range(30)
+    ]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert found == {i: text for i, text, _ in rows}
+
+
+def test_recurring_passages_go_whole_and_near_copies_stay(spark):
+    rng = random.Random(13)
+    passage = "\n".join(["Share.", prose(rng, 8), "All rights reserved", prose(rng, 12)])
+    rows = [(i, f"{prose(rng, 20)}\n{passage}\n{prose(rng, 20)}", "") for i in range(40)]
+    # One document with the passage, copied many times, must not protect it.
+    rows += [(100 + i, rows[0][1], "") for i in range(300)]
+    base = [prose(rng, 15) for _ in range(8)]
+    for i in range(60):
+        lines = [line.split() for line in base]
+        rng.choice(lines)[rng.randrange(15)] = f"edit{chr(97 + i % 26)}{chr(97 + i // 26)}"
+        rows.append((500 + i, "\n".join(map(" ".join, lines)), ""))
+    found = {r.doc_id: r.text for r in drop_recurring_lines(table(spark, rows)).collect()}
+    assert found == {i: text.replace(passage + "\n", "") for i, text, _ in rows}
+
+
 def test_overlaps_tolerate_replaced_words(spark):
     rng = random.Random(4)
     items = {i: prose(rng, 30) for i in range(5)} | {7: None, 8: "", 9: "too short"}
