@@ -31,7 +31,7 @@ KINDS = ("assign", "access", "hex", "login", "short_secret", "endpoint")
 _ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"(AKIA[A-Z0-9]{14,})"
 _HEX = r"([0-9a-f]{16,})"
-_LOGIN = r"""\b(?:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]{2,})"""
+_LOGIN = r"""(?<![A-Za-z0-9])(?i:user|username|user_name|login|account|client_id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]{2,})"""
 _ENDPOINT = r"\b((?:https?|jdbc:[a-z]+|ftp|ssh)://[^\s\"'<>]{3,}|[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5})\b"
 
 

@@ -269,6 +269,22 @@ def test_secrets_equal_plain_search_and_weak_parts_need_company(spark):
     assert linked == {10: ["short_secret"], 12: ["endpoint", "login", "short_secret"]}
 
 
+def test_logins_in_any_case_and_after_a_prefix_link_short_secrets(spark):
+    # Made-up credentials: none of these is or was valid.
+    texts = {
+        1: "Username: admin\nPassword: hunter2",
+        2: "DB_USER=admin\nDB_PASSWORD=hunter2",
+        3: "superuser=admin",
+    }
+    found = {r.doc_id: r for r in find_secrets(table(spark, texts)).collect()}
+    spans = {i: [(KINDS[s.kind], texts[i][s.start : s.end]) for s in r.linked] for i, r in found.items()}
+    assert spans == {
+        1: [("login", "Username: admin"), ("short_secret", "Password: hunter2")],
+        2: [("login", "USER=admin"), ("short_secret", "PASSWORD=hunter2")],
+        3: [],
+    }
+
+
 def page(body: str) -> str:
     return f"<!DOCTYPE html><html><head><title>T</title><script>var a='<p>no</p>';</script></head><body>{body}</body></html>"
 
