@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_near_duplicates
 from listenlake.llm.components import components
 from listenlake.llm.decontamination import benchmark_overlaps, without_benchmark
 from listenlake.llm.html_text import extract_text
@@ -85,6 +86,13 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_documents_without_id_stay_and_repeated_rows_go(spark):
+    text = prose(random.Random(1), 50)
+    rows = [(1, text, ""), (1, text, ""), (2, text, ""), (None, text, ""), (None, "other words here", ""), (3, "more", "")]
+    left = keep_one_of_near_duplicates(spark, table(spark, rows), "").collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in table(spark, [rows[0], *rows[3:]]).collect())
+
+
 @pytest.mark.parametrize("length", [60, 400])
 def test_repeated_passages_equal_brute_force(spark, length):
     rng, scale = random.Random(3), length // 60
