@@ -33,11 +33,18 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_CHROME_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*"
+_CHROME_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*"
     r"|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget|toolbar"
-    r"|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"|complementary|contentinfo|search)"
+)
+#: Words that may stand beside those in a name without changing what it names; "has-sidebar" names no sidebar.
+_BESIDE = (
+    r"(?:area|bar|block|body|bottom|box|buttons?|container|form|global|inner|items?|left|links?|list|main|outer|page|posts?"
+    r"|primary|right|secondary|section|site|top|wrap|wrapper|\d+)"
+)
+_CHROME_NAME = re.compile(
+    rf"(?<!\S)(?:{_BESIDE}[_-]+)*{_CHROME_WORD}(?:[_-]+(?:{_CHROME_WORD}|{_BESIDE}))*(?!\S)", re.IGNORECASE
 )
 _HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "textarea", "iframe", "object", "select"}
 _RAW = {"script", "style", "title", "textarea"}
@@ -53,6 +60,8 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _WHITE = re.compile(r"\s+")
 
 ARTICLE, PLAIN, CHROME = "article", "plain", "chrome"
+#: An article inside chrome that only a class or id tells: the article of the page if there is no other.
+_WRAPPED = "wrapped"
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
@@ -94,9 +103,12 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
         _, role, hidden = open_elements[-1]
         names = " ".join(value.strip("\"'") for value in _ATTRIBUTE.findall(token[3])) if token[3] else ""
         if name in ("article", "main") or names in ("main", "articleBody"):
-            inside = ARTICLE if role != CHROME else CHROME
-        elif name in _HEADINGS and role == CHROME and _in_article_header(open_elements):
-            inside = ARTICLE
+            inside = role if role == _WRAPPED else ARTICLE
+            if role == CHROME:
+                told = any(element[0] in _CHROME for element in open_elements) or _CHROME_NAME.search(names)
+                inside = CHROME if told else _WRAPPED
+        elif name in _HEADINGS and role == CHROME and (article := _article_of_header(open_elements)):
+            inside = article
         elif name in _CHROME or names and name not in ("html", "body") and _CHROME_NAME.search(names):
             inside = CHROME
         else:
@@ -111,13 +123,15 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     if not open_elements[-1][2]:
         text.append(html[at:])
     close_block()
-    return out
+    wrapped = CHROME if any(role == ARTICLE for role, _ in out) else ARTICLE
+    return [(wrapped if role == _WRAPPED else role, block) for role, block in out]
 
 
-def _in_article_header(open_elements: list[tuple[str, str, bool]]) -> bool:
-    """Whether the innermost chrome is the header of an article, whose headline is part of it."""
-    chrome = next(i for i, element in enumerate(open_elements) if element[1] == CHROME)
-    return open_elements[chrome][0] == "header" and open_elements[chrome - 1][1] == ARTICLE
+def _article_of_header(open_elements: list[tuple[str, str, bool]]) -> str | None:
+    """The role of the article whose header is the innermost chrome, as its headline is part of it."""
+    before = max(i for i, element in enumerate(open_elements) if element[1] != CHROME)
+    is_header = open_elements[before + 1][0] == "header" and open_elements[before][1] in (ARTICLE, _WRAPPED)
+    return open_elements[before][1] if is_header else None
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -309,6 +309,9 @@ def test_page_text(spark):
         6: ("", ""),
         7: (page("<article><header><h1>Head</h1><p>by Me</p></header><p>Body</p><form>Mail</form></article>"), "Head\nBody"),
         8: ("<article>cut off <p", "cut off <p"),
+        9: (page("<div class='layout has-sidebar'><article><p>In a layout</p></article><div class='left-sidebar'>Tags</div></div>"), "In a layout"),
+        10: (page("<div id='widget'><article><header><h1>Head</h1>Me</header><p>Wrapped</p><div class='share'>Share</div></article></div>"), "Head\nWrapped"),
+        11: (page("<article>Text</article><div class='related'><article>Teaser</article></div>"), "Text"),
     }
     rows = [(i, f"https://host.example/{i}", source) for i, (source, _) in pages.items()]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
