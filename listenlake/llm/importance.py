@@ -14,7 +14,6 @@ long documents do not drift away on thousands of tiny differences.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +30,10 @@ BUCKETS = 1 << 20
 MAX_LABELS = 200_000
 MIN_DEVIANCE = 12.0
 MIN_LOG_RATIO = 1.0
+#: Added to both rates of a feature, so that a missing one says the same however many documents were counted.
+SMALL_RATE = 0.001
+#: Chosen on held-out labels, where it keeps nearly all good documents and few others.
+LEAST_LOG_IMPORTANCE = -2.0
 TEMPERATURE = 0.1
 
 
@@ -42,12 +45,11 @@ def select_like_target(
     ``target_ids`` holds the ids of target documents in its first column; at most
     200,000 of them, spread evenly by hash, are used.  ``keep`` is the number of
     documents to draw; by default it is the number without strong evidence against
-    them: a log importance of -2 ln(1 + t / 100) or more for t target documents, as a
-    missing feature says more the more target text there is.  At a temperature of 0.1 the draw follows
-    the importance closely.  Null and empty texts have an importance of one.  Without
+    them: a log importance of -2 or more.  At a temperature of 0.1 the draw follows the
+    importance closely.  Null and empty texts have an importance of one.  Without
     any target document every ratio is one and the draw is even.
     """
-    weights, n_target = _log_ratios(docs, target_ids, id_col, text_col)
+    weights = _log_ratios(docs, target_ids, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     schema = StructType([*docs.schema.fields, StructField("log_importance", DoubleType())])
     text_at = docs.columns.index(text_col)
@@ -65,12 +67,12 @@ def select_like_target(
     uniform = (F.pmod(F.xxhash64(F.col(id_col), F.lit("draw")), F.lit(1 << 40)) + 0.5) / F.lit(float(1 << 40))
     drawn = scored.withColumn("_draw", F.col("log_importance") / TEMPERATURE - F.log(-F.log(uniform)))
     draws = materialize(drawn.select("log_importance", "_draw"), "draws")
-    return drawn.withColumn("sampled", F.col("_draw") >= F.lit(_lowest_draw(draws, keep, -2 * math.log1p(n_target / 100)))).drop("_draw")
+    return drawn.withColumn("sampled", F.col("_draw") >= F.lit(_lowest_draw(draws, keep))).drop("_draw")
 
 
-def _lowest_draw(draws: DataFrame, keep: int | None, least_importance: float) -> float:
+def _lowest_draw(draws: DataFrame, keep: int | None) -> float:
     """The k-th largest draw, exact up to a millionth of the rows."""
-    rows, accepted = draws.agg(F.count("*"), F.count_if(F.col("log_importance") >= least_importance)).first()
+    rows, accepted = draws.agg(F.count("*"), F.count_if(F.col("log_importance") >= LEAST_LOG_IMPORTANCE)).first()
     keep = accepted if keep is None else keep
     if keep >= rows:
         return float("-inf")
@@ -79,8 +81,8 @@ def _lowest_draw(draws: DataFrame, keep: int | None, least_importance: float) ->
     return draws.agg(F.percentile_approx("_draw", 1 - keep / rows + 0.5 / rows, 1_000_000)).first()[0]
 
 
-def _log_ratios(docs: DataFrame, target_ids: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, int]:
-    """Log ratio of target to raw frequency for every bucket, zero where they may be equal; size of the target."""
+def _log_ratios(docs: DataFrame, target_ids: DataFrame, id_col: str, text_col: str) -> np.ndarray:
+    """Log ratio of target to raw frequency for every bucket, zero where they may be equal."""
     ids = target_ids.select(F.col(target_ids.columns[0]).alias("id")).where("id IS NOT NULL")
     chosen = ids.orderBy(F.xxhash64("id"), "id").limit(MAX_LABELS).toPandas()["id"].to_numpy()
     target = docs.sparkSession.sparkContext.broadcast(pa.array(chosen, from_pandas=True))
@@ -104,16 +106,16 @@ def _log_ratios(docs: DataFrame, target_ids: DataFrame, id_col: str, text_col: s
     weights = np.zeros(BUCKETS, np.float32)
     total = counts.where(F.col("b") == BUCKETS).first()
     if not total or not total["g"]:
-        return weights, 0
+        return weights
     expected = f"(r * {total['g'] / total['r']}D)"
-    ratio = f"ln((g + 1) / ({expected} + 1))"
+    ratio = f"ln((g / {total['g']}D + {SMALL_RATE}D) / (r / {total['r']}D + {SMALL_RATE}D))"
     # One row for each bucket at most, whatever the number of documents.
     deviance = f"2 * (if(g > 0, g * ln(g / {expected}), 0) - g + {expected})"
     found = counts.where(
         f"b < {BUCKETS} AND {deviance} >= {MIN_DEVIANCE} AND abs({ratio}) >= {MIN_LOG_RATIO}"
     ).selectExpr("b", f"{ratio} AS ratio").toPandas()
     weights[found["b"]] = found["ratio"]
-    return weights, total["g"]
+    return weights
 
 
 def _features(block: Block) -> Iterator[np.ndarray]:

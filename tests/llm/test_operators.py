@@ -234,6 +234,17 @@ def test_importance_rejects_what_the_target_lacks(spark):
     assert select_like_target(docs, target.limit(0)).where("sampled").count() == len(rows)
 
 
+@pytest.mark.parametrize("labels", [60, 2500])
+def test_importance_rejects_one_word_texts_at_any_number_of_labels(spark, labels):
+    rng = random.Random(10)
+    rows = [(i, prose(rng, 20) if i % 5 else " ".join([rng.choice(WORDS)] * 20), "") for i in range(4000)]
+    docs = table(spark, rows)
+    target = docs.where("doc_id % 5 <> 0").orderBy("doc_id").limit(labels).select("doc_id")
+    found = {r.doc_id: r.sampled for r in select_like_target(docs, target).collect()}
+    assert sum(found[i] for i in range(0, 4000, 5)) < 8
+    assert sum(found[i] for i in range(4000) if i % 5) > 3190
+
+
 def test_forward_algorithm_sums_all_segmentations():
     model = PieceModel(["▁", "a", "b", "ab", "▁a", "ba"], ["x", "y"])
     rng = random.Random(1)
