@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from listenlake.llm.texts import blocks, prefix_hashes, substring_hashes
 
 SAMPLE_DOCUMENTS = 500
-SAMPLE_CHARACTERS = 4000
 ITERATIONS = 3
 PART_BYTES = 32
 MAX_CACHED_WORDS = 500_000
@@ -119,15 +118,14 @@ def read_pieces(vocabulary: str) -> list[str]:
 def fit_piece_model(labelled: DataFrame, vocabulary: str, lang_col: str = "lang", text_col: str = "text") -> PieceModel:
     """Fit piece probabilities on a sample of the labelled documents.
 
-    The sample takes up to 500 documents of each language, spread by hash, and the words
-    in the first 4,000 characters of each; that bounds what the driver gets to the
-    number of languages.  Rows without a language or a text are left out.
+    The sample takes up to 500 documents of each language, spread by hash, whole; their
+    words are counted before the driver gets them.  Rows without a language or a text are left out.
     """
     sample = (
         labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
         .select(
             F.col(lang_col).alias("lang"),
-            F.substring(text_col, 1, SAMPLE_CHARACTERS).alias("text"),
+            F.col(text_col).alias("text"),
             F.xxhash64(text_col).alias("spread"),
         )
         .groupBy("lang", F.pmod("spread", F.lit(SAMPLE_DOCUMENTS)).alias("slot"))

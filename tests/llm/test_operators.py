@@ -12,7 +12,7 @@ from listenlake.llm.components import components
 from listenlake.llm.decontamination import benchmark_overlaps, without_benchmark
 from listenlake.llm.html_text import extract_text
 from listenlake.llm.importance import select_like_target
-from listenlake.llm.language_id import PieceModel, _WordScores, word_parts
+from listenlake.llm.language_id import PieceModel, _WordScores, fit_piece_model, word_parts
 from listenlake.llm.line_rules import clean_lines
 from listenlake.llm.line_templates import drop_recurring_lines
 from listenlake.llm.near_duplicates import near_duplicates
@@ -266,6 +266,14 @@ def test_forward_algorithm_sums_all_segmentations():
     assert _WordScores(model).best([None, "", "12 34", "abba"])[:3] == [("und", 0.0)] * 3
 
 
+def test_language_is_learned_from_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr("listenlake.llm.language_id.read_pieces", lambda vocabulary: ["▁a", "▁b", "▁c"])
+    notice = "a " * 3000
+    labelled = spark.createDataFrame([("x", notice + "b " * 9000), ("y", notice + "c " * 9000)], "lang string, text string")
+    found = _WordScores(fit_piece_model(labelled, "")).best(["b", "c"])
+    assert [lang for lang, _ in found] == ["x", "y"] and min(score for _, score in found) > 0.9
+
+
 def test_secrets_equal_plain_search_and_weak_parts_need_company(spark):
     # Made-up credentials: none of these is or was valid.
     key = "AKIA" + "Q7" * 8
