@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.llm.decontamination import benchmark_overlaps
+from listenlake.llm.fill_in_middle import fill_in_middle, restored_text
 from listenlake.llm.html_text import extract_text
 from listenlake.llm.importance import select_like_target
 from listenlake.llm.language_id import identify_language
@@ -80,9 +81,8 @@ def documents_like_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the certain ones, and all spans."""
     found = find_secrets(_table(spark, tables_dir, "documents"))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)
-    ]
+    of_kind = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+    counts = [of_kind(k).alias(f"n_{KINDS[k]}") for k in range(3)]
     every = F.array_sort(F.concat("base", "linked"))
     return found.select(
         "doc_id", *counts, F.sha2(span_names(F.col("base")), 256).alias("base_sha256"), span_names(every).alias("spans")
@@ -93,3 +93,13 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """How much of every document stands elsewhere in passages of 400 bytes or more, and a digest of the rest."""
     left = remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fill-in-the-middle form of every document: its parts' lengths, and digests of it and of the text it restores to."""
+    moved = fill_in_middle(_table(spark, tables_dir, "documents"))
+    return moved.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
