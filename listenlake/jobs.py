@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators.upsert import upsert_by_key
-from listenlake.plans import activity, approx, entities, marts, migrations, quality, refresh, reports, stored
-from listenlake.schemas import USERS
+from listenlake.plans import (
+    activity, approx, changes, entities, erasure, held, marts, migrations, profile_history, quality, recommend, recovery,
+    refresh, reports, sessions, spans, spellings, stored,
+)
+from listenlake.schemas import LISTENS, USERS
 from listenlake.session import materialize, new_work_dir
 from listenlake.sources import snapshots
 from listenlake.sources.lake import Lake
@@ -205,6 +208,33 @@ def user_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.user_profile_changes(history(spark, tables_dir))
 
 
+def near_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists, and tracks of one artist, whose names differ in one or two characters."""
+    return spellings.near_spellings(Tables(spark, tables_dir).listen_feed())
+
+
+# ---- listening behaviour -------------------------------------------------------
+
+def listening_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = sessions.GAP_MINUTES) -> DataFrame:
+    """Each listener's sessions: valid listens with no pause longer than ``gap_minutes`` between them."""
+    return sessions.listening_sessions(_valid(spark, tables_dir), gap_minutes)
+
+
+def recommend_tracks(spark: SparkSession, tables_dir: str, start: str = "20240601") -> DataFrame:
+    """Ten unplayed tracks for every listener, learned from the rows that landed before ``start``."""
+    feed = Tables(spark, tables_dir).listen_feed()
+    return recommend.recommend_tracks(feed.where(F.col("run_date") < start))
+
+
+def recommendation_hits(spark: SparkSession, tables_dir: str, start: str = "20240601") -> DataFrame:
+    """How many recommendations listeners did play from ``start`` on, beside those of a list of most played tracks."""
+    feed = Tables(spark, tables_dir).listen_feed()
+    past, later = feed.where(F.col("run_date") < start), feed.where(F.col("run_date") >= start)
+    learned = recommend.hits(recommend.recommend_tracks(past), later).select(F.lit("learned").alias("list"), "hits")
+    simple = recommend.hits(recommend.most_played_tracks(past), later).select(F.lit("most_played").alias("list"), "hits")
+    return learned.unionByName(simple)
+
+
 # ---- reports over the stored tables ------------------------------------------
 
 def users_without_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,6 +265,30 @@ def hot_key_report(spark: SparkSession, tables_dir: str, run_date: str | None =
     return stored.hot_key_report(history(spark, tables_dir, run_date).listens)
 
 
+def listens_with_profile_then(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored listen with its listener's gender, age and country as stored on the listen's day."""
+    h = history(spark, tables_dir, materialize=True)
+    profiles = materialize(profile_history.profile_history(h), "profile-history")
+    return profile_history.listens_with_profile_then(h.listens, profiles)
+
+
+def active_users_any_span(spark: SparkSession, tables_dir: str, days: DataFrame | None = None) -> DataFrame:
+    """Distinct active listeners in each span (first_day, last_day) of ``days``, by default all runs of months."""
+    summary = materialize(spans.return_days(history(spark, tables_dir).listens), "return-days")
+    return spans.active_users_any_span(summary, spans.month_spans(summary) if days is None else days)
+
+
+def changes_between_run_dates(
+    spark: SparkSession, tables_dir: str, since: str = "20231231", until: str | None = None
+) -> DataFrame:
+    """Stored rows that are new or changed after run date ``since``, up to ``until``.
+
+    The rows themselves are written whole, one data set per table, before they are listed.
+    """
+    changed = changes.changed_rows(history(spark, tables_dir, until, materialize=True, materialize_tables=False), since)
+    return changes.change_list({table: materialize(rows, f"changed-{table}") for table, rows in changed.items()})
+
+
 def narrow_track_name_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.narrow_track_name_columns(history(spark, tables_dir).tracks)
 
@@ -295,6 +349,60 @@ def rebuild_marts(spark: SparkSession, tables_dir: str, lake_root: str | None =
     return rows.join(tests, "mart").select("mart", "row_count", F.col("test_failures").cast("long"))
 
 
+def recover_unidentified_listens(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Listens that lack a track id in the log, with one found or made from their names.
+
+    The listens are published together with track records for the ids that were made.
+    """
+    feed = Tables(spark, tables_dir).listen_feed()
+    identified = materialize(recovery.identified_listens(feed), "identified")
+    lake = Lake.create(spark, lake_root or new_work_dir(spark, "recovery"))
+    attempt = lake.start_run("recovery")
+    tables = {
+        "recovered_listens": lake.write_table("recovered_listens", recovery.recovered_listens(identified, feed), attempt),
+        "recovered_tracks": lake.write_table("recovered_tracks", recovery.new_tracks(identified), attempt),
+    }
+    snap = lake.commit("recovery", attempt, lake.head().tables | tables, True, "listens without a track id recovered")
+    return lake.read(snap, "recovered_listens")
+
+
+def erase_listeners(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bring a new lake to the state after the last run date and erase the listeners who asked for it.
+
+    Returns the rows of each table before and after.
+    """
+    t = Tables(spark, tables_dir)
+    lake = Lake.create(spark, lake_root or new_work_dir(spark, "erasure"))
+    erasure.write_full_state(lake, history(spark, tables_dir, materialize=True, materialize_tables=False))
+    return erasure.erase_listeners(lake, t.erasure_requests())
+
+
+def undo_run_dates(
+    spark: SparkSession, tables_dir: str, first: str = "20240101", last: str = "20240131", lake_root: str | None = None
+) -> DataFrame:
+    """Bring a new lake to the state after the last run date and undo the run dates ``first`` to ``last`` in it.
+
+    Returns the stored listens afterwards.
+    """
+    lake = Lake.create(spark, lake_root or new_work_dir(spark, "undo"))
+    erasure.write_full_state(lake, history(spark, tables_dir, materialize=True, materialize_tables=False))
+    now = erasure.undo_run_dates(lake, Tables(spark, tables_dir).user_store(), first, last)
+    return lake.read(now, "listens", LISTENS.schema)
+
+
+def release_held_listens(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Bring a new lake to the state after the last run date and store the held listens that can be stored now.
+
+    Returns the released listens with the dates that held and released them.
+    """
+    lake = Lake.create(spark, lake_root or new_work_dir(spark, "release"))
+    h = history(spark, tables_dir, materialize=True, materialize_tables=False)
+    erasure.write_full_state(lake, h)
+    released = materialize(held.releasable_listens(h), "released")
+    held.release(lake, released)
+    return released
+
+
 def backfill_run_dates(
     spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None,
     lake_root: str | None = None,

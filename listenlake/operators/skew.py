@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 
 def attach_by_spread(
-    facts: DataFrame, dimension: DataFrame, key: str, spread: str, how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, key: str | list[str], spread: str, how: str = "inner"
 ) -> DataFrame:
     """``facts`` joined to ``dimension`` (which has ``key`` plus attribute columns) on ``key``.
 
     ``how`` is ``inner`` or ``left``; facts with a NULL key match nothing.
     """
-    pairs = facts.select(key, spread).where(F.col(key).isNotNull()).distinct()
-    resolved = pairs.join(dimension, key, "inner" if how == "inner" else "left")
-    return facts.join(resolved, [key, spread], how)
+    keys = [key] if isinstance(key, str) else key
+    pairs = facts.select(*keys, spread).dropna(subset=keys).distinct()
+    resolved = pairs.join(dimension, keys, "inner" if how == "inner" else "left")
+    return facts.join(resolved, [*keys, spread], how)
 
 
 def adaptive_skew_handling(spark) -> bool:

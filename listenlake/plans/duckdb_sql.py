@@ -697,3 +697,67 @@ GROUP BY v.user_name, v.track_id, v.listened_at
 """
 
 STREAM_USER_PROFILES_UPSERT = LOAD_USERS
+
+# A gap of exactly 30 minutes still joins two listens.
+LISTENING_SESSIONS = _VALID + """,
+marked AS (
+  SELECT *, coalesce(listened_at > lag(listened_at) OVER w + INTERVAL 30 MINUTE, TRUE) AS begins
+  FROM v WINDOW w AS (PARTITION BY user_name ORDER BY listened_at)),
+numbered AS (
+  SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_name ORDER BY listened_at) AS session FROM marked)
+SELECT user_name, min(listened_at) AS session_start, max(listened_at) AS session_end, count(*) AS listens,
+       count(DISTINCT track_id) AS distinct_tracks
+FROM numbered GROUP BY user_name, session
+"""
+
+RECOVER_UNIDENTIFIED_LISTENS = _feeds() + _BUILDS + f""",
+named AS (
+  SELECT DISTINCT user_name, listened_at, {_ts('listened_at')} AS ts, track_name, artist_name
+  FROM lf WHERE track_id IS NULL AND user_name IS NOT NULL AND track_name IS NOT NULL AND artist_name IS NOT NULL
+    AND {_ts('listened_at')} IS NOT NULL),
+known AS (
+  SELECT track_name, artist_name, any_value(track_id) AS track_id FROM lf WHERE track_id IS NOT NULL
+  GROUP BY track_name, artist_name HAVING count(DISTINCT track_id) = 1),
+found AS (
+  SELECT n.*, coalesce(k.track_id, {_uuid5("n.artist_name || chr(9) || n.track_name")}) AS track_id,
+         k.track_id IS NOT NULL AS matched
+  FROM named n LEFT JOIN known k ON k.track_name = n.track_name AND k.artist_name = n.artist_name),
+made AS (
+  SELECT DISTINCT {_uuid5("user_name || ' ' || track_id || ' ' || listened_at")} AS id, {_uuid5('user_name')} AS user_id,
+         track_id, ts AS listened_at, CAST(ts AS DATE) AS date, matched
+  FROM found)
+SELECT * FROM made WHERE id NOT IN (SELECT id FROM bl)
+"""
+
+LISTENS_WITH_PROFILE_THEN = _STATE + """,
+versions AS (
+  SELECT id, '00000000' AS f, gender, age, country FROM user_store
+  UNION ALL SELECT id, run_date, gender, age, country FROM ul)
+SELECT l.id AS listen_id, l.user_id, l.listened_at, v.gender, v.age, v.country, v.id IS NOT NULL AS profile_known
+FROM listens l LEFT JOIN versions v ON v.id = l.user_id AND v.f = (
+  SELECT max(f) FROM versions w WHERE w.id = l.user_id AND w.f <= strftime(l.date, '%Y%m%d'))
+"""
+
+ACTIVE_USERS_ANY_SPAN = _STATE + """,
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(date)), date_trunc('month', max(date)), INTERVAL 1 MONTH))
+              AS DATE) AS m FROM listens),
+spans AS (SELECT a.m AS first_day, last_day(b.m) AS last_day FROM months a JOIN months b ON a.m <= b.m)
+SELECT first_day, last_day,
+       (SELECT count(DISTINCT user_id) FROM listens WHERE date BETWEEN first_day AND last_day) AS active_users
+FROM spans
+"""
+
+_HELD = """,
+landed AS (
+  SELECT bl.*, uf.f AS user_from, tf.f AS track_from
+  FROM bl JOIN user_from uf ON uf.id = bl.user_id JOIN track_from tf ON tf.id = bl.track_id
+  WHERE bl.run_date IN (SELECT run_date FROM ok_days))
+"""
+RELEASE_HELD_LISTENS = _STATE + _HELD + """
+SELECT id, any_value(user_id) AS user_id, any_value(track_id) AS track_id, any_value(listened_at) AS listened_at,
+       any_value(date) AS date, min(run_date) AS held_since, any_value(greatest(user_from, track_from)) AS released_on
+FROM landed WHERE id NOT IN (SELECT id FROM listens) GROUP BY id
+"""
+
+UNDO_RUN_DATES = _state("run_date NOT BETWEEN '20240101' AND '20240131'") + "SELECT * FROM listens"

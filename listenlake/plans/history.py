@@ -201,11 +201,15 @@ class LoadHistory:
             out = attach_dimension(out, parents, key, "run_date", how)
         return out
 
+    @cached_property
+    def gated_listens(self) -> DataFrame:
+        """Every (run_date, listen) of the run dates that passed their gate, held back or not."""
+        return self._loaded(self.upto.listens)
+
     @cached_property
     def listen_loads(self) -> DataFrame:
         """Every (run_date, listen) a load wrote: gated, with user and track stored by then."""
-        built = self._loaded(self.upto.listens)
-        joined = self.with_parents(built)
+        joined = self.with_parents(self.gated_listens)
         return joined.where(
             (F.col("user_from") <= F.col("run_date")) & (F.col("track_from") <= F.col("run_date"))
         ).drop("user_from", "track_from")

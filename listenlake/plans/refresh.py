@@ -109,6 +109,12 @@ def catch_up(spark: SparkSession, lake_root: str, listen_feed: DataFrame, profil
     # The gate and parent availability are checkpointed once; the tables are written to the lake below.
     h = LoadHistory(DailyBuilds.of(listen_feed, profile_feed), user_store, run_date, exclusive,
                     materialize=True, materialize_tables=False)
+    tables = write_state(lake, h, attempt)
+    return lake.commit(label, attempt, tables, True, json.dumps({"kind": "catch_up", "exclusive": exclusive}))
+
+
+def write_state(lake: Lake, h: LoadHistory, attempt: str) -> dict:
+    """Write the stored tables, user-day counts and marts after a history of loads; returns their folders."""
     tables = {
         "users": lake.write_table("users", h.users, attempt),
         "tracks": lake.write_table("tracks", h.tracks, attempt),
@@ -121,7 +127,7 @@ def catch_up(spark: SparkSession, lake_root: str, listen_feed: DataFrame, profil
     tables[DAY_COUNTS] = lake.write_table(DAY_COUNTS, _month(marts.user_daily_listen_counts(listens)), attempt,
                                           partition_by=MONTH)
     tables.update(write_marts(lake, users, tracks, listens, attempt))
-    return lake.commit(label, attempt, tables, True, json.dumps({"kind": "catch_up", "exclusive": exclusive}))
+    return tables
 
 
 def merge_listens_by_month(lake: Lake, current: list[str], batch: DataFrame, run_date: str, attempt: str) -> list[str]:

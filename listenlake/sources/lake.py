@@ -6,7 +6,8 @@ run publishes by appending one commit record (a single-row JSON file under
 ``_commits/seq=N``) that names the folders making up each table.  Readers
 take the highest committed record, so they see the complete state before
 a run or the complete state after it, never a mix; folders of a run that
-stopped before its commit are simply never named.
+stopped before its commit are simply never named.  Old versions stay readable
+until :meth:`Lake.delete_old_versions` is called.
 
 Each run also appends a start record under ``_runs``; a start record with
 no commit of the same attempt marks an unfinished run.
@@ -41,6 +42,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     # ---- folders -------------------------------------------------------------
     def table_folder(self, table: str, attempt: str) -> str:
@@ -62,13 +64,16 @@ class Lake:
         folder = self.table_folder(table, attempt)
         if partition_by is None:
             df.write.mode("errorifexists").parquet(folder)
+            self._written.add(folder)
             return [folder]
         df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(folder)
         if values is None:
             # Partition values come from the folder names of what was written.
             written = self.spark.read.schema(df.schema).parquet(folder)
             values = [r[0] for r in written.select(partition_by).distinct().collect()]
-        return sorted(f"{folder}/{partition_by}={v}" for v in values)
+        folders = sorted(f"{folder}/{partition_by}={v}" for v in values)
+        self._written.update(folders)
+        return folders
 
     def merge_partitioned(
         self,
@@ -159,6 +164,28 @@ class Lake:
         )
         return Snapshot(seq, run_date, tables, published, attempt)
 
+    def delete_old_versions(self) -> list[str]:
+        """Delete the table folders that the latest commit no longer names; returns those left to the operator.
+
+        Only folders that this object wrote itself are deleted.  Others, such as those of
+        earlier runs, are listed for whoever manages the storage.
+        """
+        named = {folder for folders in self.head().tables.values() for folder in folders}
+        past = self.history().select("tables").collect()
+        old = {f for r in past for folders in json.loads(r["tables"]).values() for f in folders} | self._written
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        left = []
+        for folder in sorted(old - named):
+            path = hadoop.Path(folder)
+            files = path.getFileSystem(conf)
+            if folder in self._written:
+                files.delete(path, True)
+                self._written.discard(folder)
+            elif files.exists(path):
+                left.append(folder)
+        return left
+
     def read(self, snapshot: Snapshot, table: str, schema=None) -> DataFrame:
         """A table of a snapshot; an empty table needs ``schema``."""
         paths = snapshot.tables.get(table, [])

@@ -2,8 +2,9 @@
 
 ``listen_feed`` and ``profile_feed`` are the landed text files with every
 field a nullable string and the landing day in ``run_date`` (``YYYYMMDD``);
-``user_store`` is the users table as stored before the first run date and
-``legacy_tracks`` the tracks table under the oldest schema.
+``user_store`` is the users table as stored before the first run date,
+``legacy_tracks`` the tracks table under the oldest schema and
+``erasure_requests`` names the listeners who asked for their data to be erased.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ PROFILE_FIELDS = ["user_name", "gender", "age", "country", "registered"]
 
 @dataclass(frozen=True)
 class Tables:
-    """Paths of the four input tables, all Parquet, in one folder."""
+    """Paths of the input tables, all Parquet, in one folder."""
 
     spark: SparkSession
     folder: str
@@ -39,6 +40,9 @@ class Tables:
     def legacy_tracks(self) -> DataFrame:
         return self._read("legacy_tracks")
 
+    def erasure_requests(self) -> DataFrame:
+        return self._read("erasure_requests")
+
     def last_run_date(self, *feeds: str) -> str:
         """The latest run date among the named feeds (default: both feeds)."""
         names = feeds or ("listen_feed", "profile_feed")

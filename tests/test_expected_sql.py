@@ -18,7 +18,8 @@ QUERIES = [
     "users_without_listens", "cohort_activity_by_registration_year", "enriched_listens",
     "daily_to_weekly_active_ratio", "active_users_daily_by_country", "narrow_track_name_columns",
     "constraint_report", "restore_not_null_legacy_tracks", "migrate_tracks_schema", "rebuild_marts",
-    "backfill_run_dates", "hot_key_report",
+    "backfill_run_dates", "hot_key_report", "listening_sessions", "recover_unidentified_listens",
+    "listens_with_profile_then", "active_users_any_span", "release_held_listens", "undo_run_dates",
 ]
 
 
