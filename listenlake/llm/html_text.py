@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +32,19 @@ from listenlake.llm.texts import blocks, shingles, signed, words
 
 RUN_WORDS = 8
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL
-)
-_ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_CHROME_WORD = (
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*"
-    r"|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget|toolbar"
-    r"|complementary|contentinfo|search)"
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+_UNQUOTED_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
+_CHROME_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navs navbar navigation navmenu"
+    " newsletter notice notices popup promo promos promotion promotions related respond search share sharing sidebar social"
+    " sponsor sponsors sponsored subscribe toolbar widget".split()
 )
 #: Words that may stand beside those in a name without changing what it names; "has-sidebar" names no sidebar.
-_BESIDE = (
-    r"(?:area|bar|block|body|bottom|box|buttons?|container|form|global|inner|items?|left|links?|list|main|outer|page|posts?"
-    r"|primary|right|secondary|section|site|top|wrap|wrapper|\d+)"
-)
-_CHROME_NAME = re.compile(
-    rf"(?<!\S)(?:{_BESIDE}[_-]+)*{_CHROME_WORD}(?:[_-]+(?:{_CHROME_WORD}|{_BESIDE}))*(?!\S)", re.IGNORECASE
+_BESIDE_WORDS = frozenset(
+    "area bar block body bottom box button buttons container form global inner item items left link links list main outer"
+    " page post posts primary right secondary section site top wrap wrapper".split()
 )
 _HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "textarea", "iframe", "object", "select"}
 _RAW = {"script", "style", "title", "textarea"}
@@ -58,31 +58,84 @@ _INLINE = {
 }
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _WHITE = re.compile(r"\s+")
+_RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in _RAW}
 
 ARTICLE, PLAIN, CHROME = "article", "plain", "chrome"
 #: An article inside chrome that only a class or id tells: the article of the page if there is no other.
 _WRAPPED = "wrapped"
 
 
+class _Element(NamedTuple):
+    """An open element; ``told`` says that it or one around it is chrome by its tag."""
+
+    name: str
+    role: str
+    hidden: bool
+    told: bool
+    #: Number in the stack of the innermost element that is not chrome.
+    outside: int
+
+
+def _tags(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of every tag; comments and declarations have no name.
+
+    A ``>`` within quotes does not end a tag.  Where quotes are so broken that a tag would
+    never end, they mean nothing for the rest of the page.  Each character is looked at a
+    few times at most, however many tags or quotes stay open.
+    """
+    at, pattern = 0, _TAG
+    while (start := html.find("<", at)) >= 0:
+        following = html[start + 1 : start + 3]
+        if tag := pattern.match(html, start):
+            at = tag.end()
+            yield start, at, bool(tag[1]), tag[2].lower(), tag[3]
+        elif following[:1] in ("!", "?"):
+            comment = html.startswith("<!--", start)
+            end = html.find("-->", start + 4) if comment else html.find(">", start)
+            if end < 0 and not comment:
+                return
+            at = len(html) if end < 0 else end + (3 if comment else 1)
+            yield start, at, False, "", ""
+        elif not re.match("/?[a-zA-Z]", following):
+            at = start + 1
+        elif pattern is _TAG:
+            at, pattern = start, _UNQUOTED_TAG
+        else:
+            return
+
+
+@lru_cache(maxsize=4096)
+def _names(attributes: str) -> tuple[str, bool]:
+    """Class, id and role of a tag, and whether one of them is that of a menu, advert or other chrome."""
+    found = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    names = " ".join(found[name] for name in ("class", "id", "role") if name in found)
+    for name in names.lower().split():
+        parts = set(re.split("[_-]+", name))
+        if parts & _CHROME_WORDS and all(p in _CHROME_WORDS or p in _BESIDE_WORDS or p.isdigit() for p in parts):
+            return names, True
+    return names, False
+
+
 def page_blocks(html: str) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with its role: article, plain or chrome."""
     out: list[tuple[str, str]] = []
-    # Open elements: name, role of their text, whether it is hidden.
-    open_elements: list[tuple[str, str, bool]] = [("", PLAIN, False)]
+    stack = [_Element("", PLAIN, False, False, 0)]
+    n_open: Counter[str] = Counter()
     text: list[str] = []
 
     def close_block() -> None:
         block = _WHITE.sub(" ", entities.unescape("".join(text))).strip()
         if block:
-            out.append((open_elements[-1][1], block))
+            out.append((stack[-1].role, block))
         text.clear()
 
-    at = 0
-    while token := _TOKEN.search(html, at):
-        if not open_elements[-1][2]:
-            text.append(html[at : token.start()])
-        at = token.end()
-        closing, name = token[1], (token[2] or "").lower()
+    at = skipped = 0
+    for start, end, closing, name, attributes in _tags(html):
+        if start < skipped:
+            continue
+        if not stack[-1].hidden:
+            text.append(html[at:start])
+        at = end
         if not name:
             continue
         if name not in _INLINE:
@@ -90,48 +143,52 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
         elif name in ("br", "td", "th"):
             text.append(" ")
         if closing:
-            depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
-            if depth:
-                if open_elements[depth][1] != open_elements[depth - 1][1]:
+            if n_open[name]:
+                depth = next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name)
+                if stack[depth].role != stack[depth - 1].role:
                     close_block()
-                del open_elements[depth:]
+                n_open.subtract(element.name for element in stack[depth:])
+                del stack[depth:]
             continue
-        if name in _VOID or token[3].endswith("/") and name in ("path", "use"):
+        if name in _VOID or attributes.endswith("/") and name in ("path", "use"):
             continue
-        if name not in _INLINE and open_elements[-1][0] == "p":
-            open_elements.pop()
-        _, role, hidden = open_elements[-1]
-        names = " ".join(value.strip("\"'") for value in _ATTRIBUTE.findall(token[3])) if token[3] else ""
+        if name not in _INLINE and stack[-1].name == "p":
+            n_open["p"] -= 1
+            stack.pop()
+        inner = stack[-1]
+        role = inner.role
+        names, names_chrome = _names(attributes) if "=" in attributes else ("", False)
         if name in ("article", "main") or names in ("main", "articleBody"):
             inside = role if role == _WRAPPED else ARTICLE
             if role == CHROME:
-                told = any(element[0] in _CHROME for element in open_elements) or _CHROME_NAME.search(names)
-                inside = CHROME if told else _WRAPPED
-        elif name in _HEADINGS and role == CHROME and (article := _article_of_header(open_elements)):
+                inside = CHROME if inner.told or names_chrome else _WRAPPED
+        elif name in _HEADINGS and role == CHROME and (article := _article_of_header(stack)):
             inside = article
-        elif name in _CHROME or names and name not in ("html", "body") and _CHROME_NAME.search(names):
+        elif name in _CHROME or names_chrome and name not in ("html", "body"):
             inside = CHROME
         else:
             inside = role
         if inside != role:
             close_block()
         if name in _RAW:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            close = _RAW_END[name].search(html, at)
+            at = skipped = close.end() if close else len(html)
             continue
-        open_elements.append((name, inside, hidden or name in _HIDDEN))
-    if not open_elements[-1][2]:
+        n_open[name] += 1
+        outside = inner.outside if inside == CHROME else len(stack)
+        stack.append(_Element(name, inside, inner.hidden or name in _HIDDEN, inner.told or name in _CHROME, outside))
+    if not stack[-1].hidden:
         text.append(html[at:])
     close_block()
     wrapped = CHROME if any(role == ARTICLE for role, _ in out) else ARTICLE
     return [(wrapped if role == _WRAPPED else role, block) for role, block in out]
 
 
-def _article_of_header(open_elements: list[tuple[str, str, bool]]) -> str | None:
+def _article_of_header(stack: list[_Element]) -> str | None:
     """The role of the article whose header is the innermost chrome, as its headline is part of it."""
-    before = max(i for i, element in enumerate(open_elements) if element[1] != CHROME)
-    is_header = open_elements[before + 1][0] == "header" and open_elements[before][1] in (ARTICLE, _WRAPPED)
-    return open_elements[before][1] if is_header else None
+    before = stack[-1].outside
+    is_header = stack[before + 1].name == "header" and stack[before].role in (ARTICLE, _WRAPPED)
+    return stack[before].role if is_header else None
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
