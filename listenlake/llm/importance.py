@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from listenlake.llm.storage import materialize
+from listenlake.llm.storage import free_names, materialize
 from listenlake.llm.texts import Block, blocks, prefix_hashes, substring_hashes, words
 
 BUCKETS = 1 << 20
@@ -40,18 +40,20 @@ TEMPERATURE = 0.1
 def select_like_target(
     docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: int | None = None
 ) -> DataFrame:
-    """The documents with (log_importance, sampled).
+    """The documents with, as last columns, (log_importance, sampled).
 
     ``target_ids`` holds the ids of target documents in its first column; at most
     200,000 of them, spread evenly by hash, are used.  ``keep`` is the number of
     documents to draw; by default it is the number without strong evidence against
     them: a log importance of -2 or more.  At a temperature of 0.1 the draw follows the
     importance closely.  Null and empty texts have an importance of one.  Without
-    any target document every ratio is one and the draw is even.
+    any target document every ratio is one and the draw is even.  Where the input has a
+    column of one of the new names, the new one gets an underscore at its end.
     """
+    importance, sampled, draw = free_names(docs, "log_importance", "sampled", "draw")
     weights = _log_ratios(docs, target_ids, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    schema = StructType([*docs.schema.fields, StructField("log_importance", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField(importance, DoubleType())])
     text_at = docs.columns.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,9 +67,9 @@ def select_like_target(
 
     scored = docs.mapInArrow(score, schema)
     uniform = (F.pmod(F.xxhash64(F.col(id_col), F.lit("draw")), F.lit(1 << 40)) + 0.5) / F.lit(float(1 << 40))
-    drawn = scored.withColumn("_draw", F.col("log_importance") / TEMPERATURE - F.log(-F.log(uniform)))
-    draws = materialize(drawn.select("log_importance", "_draw"), "draws")
-    return drawn.withColumn("sampled", F.col("_draw") >= F.lit(_lowest_draw(draws, keep))).drop("_draw")
+    drawn = scored.withColumn(draw, F.col(importance) / TEMPERATURE - F.log(-F.log(uniform)))
+    draws = materialize(drawn.select(F.col(importance).alias("log_importance"), F.col(draw).alias("draw")), "draws")
+    return drawn.withColumn(sampled, F.col(draw) >= F.lit(_lowest_draw(draws, keep))).drop(draw)
 
 
 def _lowest_draw(draws: DataFrame, keep: int | None) -> float:
@@ -78,7 +80,7 @@ def _lowest_draw(draws: DataFrame, keep: int | None) -> float:
         return float("-inf")
     if keep <= 0:
         return float("inf")
-    return draws.agg(F.percentile_approx("_draw", 1 - keep / rows + 0.5 / rows, 1_000_000)).first()[0]
+    return draws.agg(F.percentile_approx("draw", 1 - keep / rows + 0.5 / rows, 1_000_000)).first()[0]
 
 
 def _log_ratios(docs: DataFrame, target_ids: DataFrame, id_col: str, text_col: str) -> np.ndarray:

@@ -31,10 +31,8 @@ _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _SEPARATORS = np.zeros(256, bool)
 _SEPARATORS[list(b"|>")] = True
-_CLOSING = np.zeros(256, bool)
-_CLOSING[list(b".!?:;\"')]")] = True
-# Last bytes of the closing quotation marks and the ellipsis in UTF-8.
-_CLOSING[[0x9D, 0xBB, 0xA6, 0x99]] = True
+#: Characters that end a sentence or what stands around one, in Latin, Greek, Arabic, Indic, Ethiopic and East Asian text.
+_CLOSING = np.array([ord(c) for c in ".!?:;\"')]…”’»‹›«·؟۔।॥።。！？：；）］」』】》〉．｡"])
 _COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_failed_lines", "n_lost_words")
 
 
@@ -89,8 +87,8 @@ def _judge_block(block: Block, with_text: bool) -> tuple[np.ndarray, list[str]]:
     line_hash = substring_hashes(sums, down, line_start, line_end)
 
     separators = _range_sums(_SEPARATORS[data], line_start, line_end)
-    final_byte = data[found.end[np.maximum(last_word - 1, 0)] - 1] if len(found.end) else np.zeros(len(line_start), int)
-    failed = filled & (~_CLOSING[final_byte] | (3 * separators >= line_words) | _has_phrase(data, line_start))
+    final = _characters_before(data, found.end[np.maximum(last_word - 1, 0)]) if len(found.end) else np.zeros(len(line_start), int)
+    failed = filled & (~np.isin(final, _CLOSING) | (3 * separators >= line_words) | _has_phrase(data, line_start))
 
     in_word = _range_sums((data & 0xC0) != 0x80, found.start, found.end)
     counts = np.array([
@@ -111,6 +109,14 @@ def _judge_block(block: Block, with_text: bool) -> tuple[np.ndarray, list[str]]:
     return counts, [b"\n".join(lines).decode() for lines in kept_lines]
 
 
+def _characters_before(data: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Code points of the UTF-8 characters that end at byte places; those of four bytes read as 0."""
+    last, second, third = (data[np.maximum(end - k, 0)].astype(np.int64) for k in (1, 2, 3))
+    two = (second & 0x1F) << 6 | last & 0x3F
+    three = (third & 0x0F) << 12 | (second & 0x3F) << 6 | last & 0x3F
+    return np.select([last < 0x80, second >= 0xC0, third >= 0xE0], [last, two, three], 0)
+
+
 def _range_sums(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
     return sums[end] - sums[start]

@@ -24,10 +24,11 @@ from heapq import heappop, heappush
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm.storage import materialize
+from listenlake.operators.placing import placed
 
 FAN_OUT = 2
 
@@ -69,10 +70,10 @@ def merkle_manifest(docs: DataFrame, value_cols: list[str], id_col: str = "doc_i
         leaf_digest(*value_cols).alias("digest"),
         F.struct(F.lit(0).alias("none"), *keep).alias("kept"),
     )
-    groups, subroots = _climb(_placed(materialize(leaves, "leaves"), ["id", "digest"]), block_levels)
+    groups, subroots = _climb(placed(materialize(leaves, "leaves"), "tree", ["id", "digest"], size="size"), block_levels)
     # The top tree's leaves are the groups, in the order of their names.
     top = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
-    tops, root = _climb(_placed(top, ["group"]), block_levels)
+    tops, root = _climb(placed(top, "tree", ["group"], size="size"), block_levels)
 
     last = root.select("tree", "place", F.col("digest").alias("top"), F.expr(f"CAST(array() AS {_PROOF})").alias("proof"))
     ends = _descend(tops, last, block_levels).select(
@@ -88,31 +89,6 @@ def merkle_manifest(docs: DataFrame, value_cols: list[str], id_col: str = "doc_i
     )
 
 
-def _placed(nodes: DataFrame, order: list[str]) -> DataFrame:
-    """Nodes with their ``place`` in their tree, from 0, and the tree's ``size``.
-
-    Rows are sorted across partitions.  A row's place follows from its place in its
-    partition and the number of rows that its tree has in earlier ones, so that no
-    tree is gathered in one task.
-    """
-    keys = ["tree", *order]
-    ordered = nodes.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ordered = materialize(
-        ordered.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}), "ordered"
-    )
-    runs = ordered.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    whole = Window.partitionBy("tree")
-    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(
-        F.col("tree").alias("run_tree"), F.col("part").alias("run_part"),
-        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("size"),
-    )
-    same = F.col("tree").eqNullSafe(F.col("run_tree")) & (F.col("part") == F.col("run_part"))
-    return ordered.join(runs, same).withColumn("place", F.col("row") + F.col("shift")).drop(
-        "part", "row", "run_tree", "run_part", "shift"
-    )
-
-
 def _climb(nodes: DataFrame, levels: int) -> tuple[list[DataFrame], DataFrame]:
     """The node tables of each pass, from the leaves up, and the last node of every tree."""
     span = FAN_OUT**levels

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.llm.storage import materialize
+
 CAPACITIES = (1024, 2048, 4096, 8192, 16384)
 SHARD_PIECES = 2000
 #: Sequence length at which attention costs as much as everything else.
@@ -48,11 +50,12 @@ def pack_documents(
         F.xxhash64(id_col, text_col).alias("spread"),
         (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("total"),
     )
+    lengths = materialize(lengths, "lengths")
     pieces = lengths.select(
         "doc", "spread", "total", F.explode(F.expr(f"sequence(0L, total - 1, {largest}L)")).alias("start")
     ).withColumn("length", F.least(F.col("total") - F.col("start"), F.lit(largest)))
-    total = docs.agg(F.count("*")).first()[0]
-    shards = 1 + total // SHARD_PIECES
+    n_pieces = lengths.agg(F.sum(F.ceil(F.col("total") / largest))).first()[0] or 0
+    shards = 1 + int(n_pieces) // SHARD_PIECES
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack_shard(shard: pd.DataFrame) -> pd.DataFrame:

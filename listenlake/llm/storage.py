@@ -1,18 +1,20 @@
-"""Intermediate tables of the operators, kept as Parquet under the cluster's shared folder.
-
-A table that several later steps read is written once.  Lineage stops there, so
-a lost executor is made good from files instead of by repeating the work.
-"""
+"""Column names and intermediate tables of the operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from listenlake.session import new_work_dir
+from listenlake.session import materialize
+
+__all__ = ["free_names", "materialize"]
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder of this run and return it as read back from there."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores at its end as it takes for the table not to have it yet."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
