@@ -22,7 +22,8 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Keep the documents drawn for looking like labelled good, non-toxic text."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     good = labels.where("quality = 1 AND toxic = 0").select("doc_id")
-    return select_like_target(docs, good).where("sampled").select(docs.columns)
+    drawn = select_like_target(docs, good)
+    return drawn.where(drawn[drawn.columns[-1]]).select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
