@@ -90,9 +90,15 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document stands elsewhere in passages of 400 bytes or more, and a digest of the rest."""
+    """How much of every document stands elsewhere in passages of 400 bytes or more, and the rest with its digest.
+
+    The rest may begin or end within a character; such a piece shows as a replacement character in ``text``.
+    """
     left = remove_repeated_passages(_table(spark, tables_dir, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+    )
 
 
 def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

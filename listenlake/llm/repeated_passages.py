@@ -86,10 +86,13 @@ def _judge(places: DataFrame) -> DataFrame:
         .where("n > 1")
         .selectExpr("anchor", "low <> high AS differ")
     )
+    # Spark splits the join of a frequent anchor or content only if the other side is read from files.
+    anchors = materialize(anchors, "anchors")
     shared = materialize(places.join(anchors, "anchor"), "shared-places")
     contents = shared.groupBy("content").agg(
         (F.count("*") > 1).alias("whole"), F.min(F.struct("doc", "first")).alias("example")
     )
+    contents = materialize(contents, "contents")
     # Of equal places, one is enough to be compared with those that differ.
     judged = (
         shared.join(contents, "content")

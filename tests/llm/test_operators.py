@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from corpus_pipeline import keep_one_of_near_duplicates
+from corpus_pipeline import drop_boilerplate_lines, keep_one_of_near_duplicates, select_quality
 from listenlake.llm.components import components
 from listenlake.llm.decontamination import benchmark_overlaps, without_benchmark
 from listenlake.llm.html_text import extract_text
@@ -336,3 +336,21 @@ def test_page_text(spark):
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: text for i, (_, text) in pages.items()}
     assert html.unescape("&copy;") not in "".join(r.text for r in found)
+
+
+def test_pipeline_stages_keep_columns_that_clash(spark, tmp_path):
+    rng = random.Random(1)
+    names = ["sampled", "n_lines", "n_dropped_lines", "log_importance", "text_key", "dropped"]
+    rows = [(i, prose(rng, 40), 9, *[f"{c}-{i}" for c in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, " + ", ".join(f"{c} string" for c in names))
+    spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (select_quality, drop_boilerplate_lines):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        assert {tuple(r[3:]) for r in left.collect()} == {r[3:] for r in rows}
+
+
+def test_long_documents_do_not_fill_a_shard(spark, monkeypatch):
+    monkeypatch.setattr("listenlake.llm.packing.SHARD_PIECES", 50)
+    packed = pack_documents(table(spark, {i: "x" * 2_000_000 for i in range(8)}))
+    assert packed.groupBy("shard").count().agg({"count": "max"}).first()[0] < 100
