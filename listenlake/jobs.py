@@ -16,7 +16,7 @@ from listenlake.plans import (
     activity, approx, changes, entities, erasure, held, marts, migrations, profile_history, quality, recommend, recovery,
     refresh, reports, sessions, spans, spellings, stored,
 )
-from listenlake.schemas import LISTENS, USERS
+from listenlake.schemas import LISTENS, TRACKS, USERS
 from listenlake.session import materialize, new_work_dir
 from listenlake.sources import snapshots
 from listenlake.sources.lake import Lake
@@ -82,15 +82,15 @@ def entity_quality_report(spark: SparkSession, tables_dir: str, run_date: str |
 # ---- stored tables after the daily loads -------------------------------------
 
 def load_users(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    return history(spark, tables_dir, run_date).users
+    return history(spark, tables_dir, run_date, materialize=True, materialize_tables=False).users
 
 
 def load_tracks(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    return history(spark, tables_dir, run_date).tracks
+    return history(spark, tables_dir, run_date, materialize=True, materialize_tables=False).tracks
 
 
 def load_listens(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    return history(spark, tables_dir, run_date).listens
+    return history(spark, tables_dir, run_date, materialize=True, materialize_tables=False).listens
 
 
 # ---- marts -------------------------------------------------------------------
@@ -409,17 +409,34 @@ def backfill_run_dates(
 ) -> DataFrame:
     """Catch a lake up over run dates ``first``..``last`` (default: every run date) and report each date.
 
-    The state after ``last`` is published once; the per-date report equals
-    what one daily refresh per date, in order, would have left.
+    The lake starts from the state that the run dates before ``first`` leave.  The
+    state after ``last`` is published with one commit, and each date's line is read from
+    it; it equals what one daily refresh per date, in order, would have left.
     """
     t = Tables(spark, tables_dir)
     dates = t.listen_feed().select("run_date").unionByName(t.profile_feed().select("run_date"))
     bounds = dates.agg(F.min("run_date"), F.max("run_date")).first()
     first, last = first or bounds[0], last or bounds[1]
-    lake = Lake(spark, lake_root or new_work_dir(spark, "backfill"))
-    refresh.catch_up(spark, lake.root, t.listen_feed(), t.profile_feed(), t.user_store(), last)
-    h = history(spark, tables_dir, last)
-    return refresh.backfill_counts(h, first, last)
+    lake = Lake.create(spark, lake_root or new_work_dir(spark, "backfill"))
+    h = history(spark, tables_dir, last, materialize=True, materialize_tables=False)
+    attempt = lake.start_run(last)
+    snap = lake.commit(last, attempt, refresh.write_state(lake, h, attempt), True, f"backfill from {first}")
+    return refresh.backfill_counts(h, lake.read(snap, "listens", LISTENS.schema), first, last)
+
+
+def listens_by_month_and_country(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Listens and listeners per month and country, in SQL over the named tables of a lake."""
+    t = Tables(spark, tables_dir)
+    lake = Lake(spark, lake_root or new_work_dir(spark, "sql"))
+    snap = refresh.catch_up(spark, lake.root, t.listen_feed(), t.profile_feed(), t.user_store(), None)
+    lake.register_views(snap, {"users": USERS.schema, "tracks": TRACKS.schema, "listens": LISTENS.schema,
+                               refresh.DAY_COUNTS: refresh.DAY_COUNTS_SCHEMA})
+    return spark.sql("""
+        SELECT trunc(d.date, 'month') AS month, u.country, sum(d.number_of_listens) AS listens,
+               count(DISTINCT d.user_id) AS listeners
+        FROM user_day_counts d JOIN users u ON u.id = d.user_id
+        GROUP BY 1, 2
+    """)
 
 
 def read_run_date_snapshot(spark: SparkSession, folder: str, run_date: str) -> DataFrame:

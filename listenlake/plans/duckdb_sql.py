@@ -761,3 +761,15 @@ FROM landed WHERE id NOT IN (SELECT id FROM listens) GROUP BY id
 """
 
 UNDO_RUN_DATES = _state("run_date NOT BETWEEN '20240101' AND '20240131'") + "SELECT * FROM listens"
+
+LISTENS_BY_MONTH_AND_COUNTRY = _STATE + """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, country, count(*) AS listens, count(DISTINCT user_id) AS listeners
+FROM listens JOIN users ON users.id = listens.user_id GROUP BY 1, 2
+"""
+
+# Listening sessions of the rows that landed 0 to 7 days after the day they were played.
+STREAM_LISTENING_SESSIONS = LISTENING_SESSIONS.replace(
+    "  FROM listen_feed\n  WHERE ",
+    f"  FROM listen_feed\n  WHERE date_diff('day', CAST({_ts('listened_at')} AS DATE), CAST(strptime(run_date, '%Y%m%d') AS DATE)) "
+    "BETWEEN 0 AND 7 AND ",
+)

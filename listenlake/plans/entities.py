@@ -76,14 +76,26 @@ def kept_track_spelling(listen_rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def build_tracks(listen_feed: DataFrame) -> DataFrame:
     """One track per (run_date, track_id) from every listen row with a track id."""
-    kept = kept_track_spelling(listen_feed.where(F.col("track_id").isNotNull()), ["run_date", "track_id"])
-    return kept.select(
+    return tracks_of(track_groups(listen_feed.where(F.col("track_id").isNotNull())))
+
+
+def track_groups(listen_feed: DataFrame) -> DataFrame:
+    """Per run date and track id, or the lack of one: the number of listen rows and the kept spelling."""
+    return listen_feed.groupBy("run_date", "track_id").agg(
+        F.min(nulls_last_key(F.col("track_name"), F.col("artist_name"), F.col("artist_id"))).alias("k"),
+        F.count(F.lit(1)).alias("listen_rows"),
+    )
+
+
+def tracks_of(groups: DataFrame) -> DataFrame:
+    """The track records of :func:`track_groups`."""
+    return groups.where(F.col("track_id").isNotNull()).select(
         "run_date",
         F.col("track_id").alias("id"),
-        "track_name",
+        F.col("k.v0").alias("track_name"),
         "track_id",
-        "artist_name",
-        "artist_id",
+        F.col("k.v1").alias("artist_name"),
+        F.col("k.v2").alias("artist_id"),
     )
 
 
@@ -103,7 +115,7 @@ def build_listens(listen_feed: DataFrame) -> DataFrame:
     """Deduplicated listens per run date with UUID ids, user ids, times and dates.
 
     Rows lacking a name, track id or time are left out; rows whose time does
-    not parse are quarantined (see :func:`unparseable_listen_rows`).  The id
+    not parse are held back, and listed with the other quarantined rows.  The id
     hashes the raw time text, so two spellings of one instant are two listens
     and exact repeats collapse.  Repeats are removed with a hash aggregate on
     the raw (name, track id, time text) before any key is computed, so the
@@ -121,11 +133,6 @@ def build_listens(listen_feed: DataFrame) -> DataFrame:
     )
 
 
-def unparseable_listen_rows(listen_feed: DataFrame) -> DataFrame:
-    """Raw rows held back by the listen build because their time does not parse."""
-    return parsed_listen_rows(listen_feed).where(F.col("ts").isNull()).drop("ts")
-
-
 def dated_listen_rows(listen_feed: DataFrame) -> DataFrame:
     """(user_name, track_id, date) of every row of a valid listen; repeated listens repeat."""
     rows = parsed_listen_rows(listen_feed).where(F.col("ts").isNotNull())

@@ -109,7 +109,8 @@ class LoadHistory:
 
     @cached_property
     def upto(self) -> DailyBuilds:
-        return self.builds.up_to(self.run_date, self.exclusive)
+        builds = self.builds.up_to(self.run_date, self.exclusive)
+        return builds.written() if self.materialize else builds
 
     @cached_property
     def check_counts(self) -> DataFrame:

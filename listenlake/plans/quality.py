@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.plans import entities
+from listenlake.session import materialize
 
 WARN = "warn"
 ERROR = "error"
@@ -50,7 +51,7 @@ class DailyBuilds:
     listen_feed: DataFrame
     profile_feed: DataFrame
     users: DataFrame
-    tracks: DataFrame
+    track_groups: DataFrame
     listens: DataFrame
 
     @classmethod
@@ -59,17 +60,29 @@ class DailyBuilds:
             listen_feed,
             profile_feed,
             entities.build_users(profile_feed),
-            entities.build_tracks(listen_feed),
+            entities.track_groups(listen_feed),
             entities.build_listens(listen_feed),
         )
 
+    @property
+    def tracks(self) -> DataFrame:
+        return entities.tracks_of(self.track_groups)
+
     def up_to(self, run_date: str | None, exclusive: bool = False) -> "DailyBuilds":
         """The builds of run dates on or before ``run_date`` (before it if ``exclusive``; all when None)."""
         if run_date is None:
             return self
         keep = (F.col("run_date") < F.lit(run_date)) if exclusive else (F.col("run_date") <= F.lit(run_date))
         return DailyBuilds(*(df.where(keep) for df in (
-            self.listen_feed, self.profile_feed, self.users, self.tracks, self.listens)))
+            self.listen_feed, self.profile_feed, self.users, self.track_groups, self.listens)))
+
+    def written(self) -> "DailyBuilds":
+        """The same builds, written once, so that checks and loads share them."""
+        users, groups, listens = (
+            materialize(df, name)
+            for name, df in (("users", self.users), ("track-groups", self.track_groups), ("listens", self.listens))
+        )
+        return DailyBuilds(self.listen_feed, self.profile_feed, users, groups, listens)
 
 
 def _empty(c: str):
@@ -87,8 +100,8 @@ def z(c: str):
 
 def check_counts(builds: DailyBuilds) -> DataFrame:
     """One row per run date of either feed with every check's failure count as a column."""
-    listen_days = builds.listen_feed.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("listen_rows"),
+    listen_days = builds.track_groups.groupBy("run_date").agg(
+        F.sum("listen_rows").alias("listen_rows"),
         F.count_distinct("track_id").alias("input_track_ids"),
     )
     profiles = builds.profile_feed.withColumn("header", entities.is_header(F.col("user_name")))
@@ -169,18 +182,3 @@ def gate(counts: DataFrame) -> DataFrame:
     for e in errors[1:]:
         failed = failed | (e > 0)
     return counts.select("run_date", (~failed).alias("published"))
-
-
-class QualityGateError(ValueError):
-    """Raised when a run date fails an error-level check; nothing of it is written."""
-
-
-def enforce(report: DataFrame) -> None:
-    """Evaluate every check, then raise if an error-level one failed.
-
-    Only the failed error rows (at most one per check) reach the driver.
-    """
-    failed = report.where((F.col("severity") == ERROR) & ~F.col("passed")).collect()
-    if failed:
-        detail = ", ".join(f"{r['table_name']}.{r['check_name']}={r['failures']}" for r in failed)
-        raise QualityGateError(f"error-level checks failed: {detail}")

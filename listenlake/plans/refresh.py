@@ -375,20 +375,16 @@ def table_counts(lake: Lake, snapshot: Snapshot) -> DataFrame:
     return out
 
 
-def backfill_counts(h: LoadHistory, first: str, last: str) -> DataFrame:
+def backfill_counts(h: LoadHistory, listens: DataFrame, first: str, last: str) -> DataFrame:
     """Per run date from ``first`` to ``last`` in either feed: its gate and the stored listens after it.
 
-    Equal to running the dates one by one: a listen is stored from the first
-    run date that loaded it on, so the count after each date is a running sum
-    of first loads over the (calendar-sized) list of run dates.
+    ``listens`` is the table after the last date.  A listen is stored from the run date
+    that its creation stamp names, so the count after each date is a running sum over the
+    (calendar-sized) list of run dates, equal to running the dates one by one.
     """
-    dates = h.check_counts.select("run_date")
-    gate = quality.gate(h.check_counts)
-    firsts = h.listen_loads.groupBy("id").agg(F.min("run_date").alias("run_date"))
-    new_per_date = firsts.groupBy("run_date").agg(F.count(F.lit(1)).alias("new"))
+    created = listens.groupBy(F.date_format("date_created", "yyyyMMdd").alias("run_date")).agg(F.count("*").alias("new"))
     running = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_date = dates.join(new_per_date, "run_date", "left").join(gate, "run_date")
-    out = per_date.select(
+    out = quality.gate(h.check_counts).join(created, "run_date", "left").select(
         "run_date", "published", F.sum(F.coalesce("new", F.lit(0))).over(running).cast("long").alias("listens_after")
     )
     return out.where((F.col("run_date") >= F.lit(first)) & (F.col("run_date") <= F.lit(last)))

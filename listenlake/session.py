@@ -23,13 +23,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
-    """Apply :data:`RECOMMENDED_CONF` to a session builder."""
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
-    return builder
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder, set to a fresh local one if unset in local mode."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

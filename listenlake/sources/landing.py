@@ -135,14 +135,6 @@ def ingest_raw_zone(
     return landed
 
 
-def landing_report(spark: SparkSession, landed: list[LandedFile]) -> DataFrame:
-    """The landed and malformed line counts per file, as a small DataFrame."""
-    return spark.createDataFrame(
-        [(f.name, f.landed_rows, f.malformed_rows) for f in landed],
-        "file string, landed_rows bigint, malformed_rows bigint",
-    )
-
-
 RAW_SCHEMAS = {"listens": LISTEN_FILE_SCHEMA, "profiles": PROFILE_FILE_SCHEMA}
 
 

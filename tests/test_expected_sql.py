@@ -20,6 +20,7 @@ QUERIES = [
     "constraint_report", "restore_not_null_legacy_tracks", "migrate_tracks_schema", "rebuild_marts",
     "backfill_run_dates", "hot_key_report", "listening_sessions", "recover_unidentified_listens",
     "listens_with_profile_then", "active_users_any_span", "release_held_listens", "undo_run_dates",
+    "listens_by_month_and_country",
 ]
 
 

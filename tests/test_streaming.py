@@ -7,8 +7,16 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from listenlake.plans import activity, entities
+from listenlake import jobs
+from listenlake.plans import activity, entities, quality
+from listenlake.plans.quality import DailyBuilds
+from listenlake.plans.sessions import listening_sessions
+from listenlake.sources.landing import write_tsv_lines
+from listenlake.sources.tables import LISTEN_FIELDS, Tables
 from listenlake.streaming import listens as streams
+from listenlake.streaming.profiles import stream_user_profiles_upsert
+from listenlake.streaming.sessions import is_on_time, stream_listening_sessions
+from tests.conftest import data_dir
 
 T1 = "00000000-0000-4000-8000-000000000001"
 T2 = "00000000-0000-4000-8000-000000000002"
@@ -77,3 +85,65 @@ def test_first_song_replaced_by_late_earlier_listen(spark):
     assert ("u2", T1, "One") in firsts
     assert not any(u == "u2" and t == T2 for u, t, _ in firsts)
     assert ("u1", T1, "One") in firsts and ("u3", T1, "One") in firsts
+
+
+def land_in_order(spark, rows, folder, dates, base):
+    """Write the rows of each run date as one file, in the given order of dates."""
+    for i, date in enumerate(dates):
+        path = f"{folder}/part-{base + i}"
+        rows.where(F.col("run_date") == date).coalesce(1).write.parquet(path)
+        for file in glob.glob(f"{path}/*.parquet"):
+            os.utime(file, (base + i, base + i))
+
+
+def test_profiles_in_any_order_equal_the_daily_loads(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    gate = quality.gate(quality.check_counts(DailyBuilds.of(t.listen_feed(), t.profile_feed())))
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    profiles = t.profile_feed().withColumn("late", F.pmod(F.xxhash64("user_name", "country"), F.lit(3)) == 0)
+    dates = sorted(r[0] for r in profiles.select("run_date").distinct().collect())
+    folder = lambda n: f"{work}/landing/wave={n}"
+    upsert = lambda start: stream_user_profiles_upsert(
+        spark, f"{work}/landing/*/*", f"{work}/state", f"{work}/cp", gate, t.user_store(), 4, start)
+    # Each run date comes in two files; the second ones arrive after all first ones, latest date first.
+    land_in_order(spark, profiles.where("NOT late").drop("late"), folder(1), dates, 1_000_000_000)
+    upsert(True)
+    land_in_order(spark, profiles.where("late").drop("late"), folder(2), dates[::-1], 1_000_100_000)
+    found = upsert(False)
+    assert sorted(map(str, found.collect())) == sorted(map(str, jobs.load_users(spark, data_dir("sf0.001")).collect()))
+
+
+def test_each_landed_file_is_ingested_once(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    ingest = lambda: streams.ingest_listen_files(spark, f"{work}/landing", f"{work}/raw", f"{work}/cp", 2)
+    for dates in (("20230101", "20230102"), ("20230105", "20230109")):
+        for date in dates:
+            write_tsv_lines(feed(spark).where(F.col("run_date") == date), LISTEN_FIELDS, f"{work}/landing/run_date={date}")
+        ingest()
+    ingest()
+    landed = spark.read.parquet(f"{work}/raw").select(*LISTEN_FIELDS, F.col("run_date").cast("string"))
+    assert sorted(map(str, map(tuple, landed.collect()))) == sorted(map(str, ROWS))
+
+
+def test_streamed_sessions_equal_those_of_the_listens_on_time(spark):
+    rows = Tables(spark, data_dir("sf0.001")).listen_feed()
+    dates = sorted(r[0] for r in rows.select("run_date").distinct().collect())[:60]
+    # Made-up listens on both sides of the gap, and one far in the future that closes the last sessions.
+    listen = lambda at, date: ("edge", at, None, None, "t", None, date)
+    edge = [listen("2023-01-02T23:50:00Z", dates[3]), listen("2023-01-03T00:20:00Z", dates[4]),
+            listen("2023-01-03T00:50:00.000001Z", dates[5]), listen("2023-01-03T00:50:00.000001Z", dates[6])]
+    rows = rows.where(F.col("run_date") <= dates[-1]).unionByName(spark.createDataFrame(edge, SCHEMA))
+    end = spark.createDataFrame([("end", "2030-01-01T00:00:00Z", None, None, "t", None, "20300101")], SCHEMA)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    run = lambda: stream_listening_sessions(spark, f"{work}/landing/*", f"{work}/out", f"{work}/cp", 7)
+    land_in_order(spark, rows, f"{work}/landing", dates[:30], 1_000_000_000)
+    run()
+    land_in_order(spark, rows, f"{work}/landing", dates[30:], 1_000_100_000)
+    land_in_order(spark, end, f"{work}/landing", ["20300101"], 1_000_200_000)
+    found = run()
+    parsed = entities.parsed_listen_rows(rows).where("ts IS NOT NULL")
+    expected = listening_sessions(entities.valid_listens(parsed.where(is_on_time()).drop("ts")))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert [r.listens for r in found.where("user_name = 'edge'").orderBy("session_start").collect()] == [2, 1]
+    late = spark.read.parquet(f"{work}/out/not_on_time").count()
+    assert late == parsed.where(~is_on_time()).count() > 0
