@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listenlake.llm.storage import materialize
+from listenlake.llm.storage import free_names, materialize
 from listenlake.llm.texts import blocks, mix, signed, words
 
 LEADING_WORDS = 3
@@ -49,17 +49,21 @@ _DIGITS[48:58] = True
 def drop_recurring_lines(
     docs: DataFrame, text_col: str = "text", min_surroundings: int = MIN_SURROUNDINGS
 ) -> DataFrame:
-    """The documents without the lines of recurring templates, and (n_lines, n_dropped_lines).
+    """The documents without the lines of recurring templates, and, as last columns, (n_lines, n_dropped_lines).
 
     All input columns stay, with the text replaced; a document that consisted of
     such lines keeps an empty text.  Lines without a word are never dropped.  A null
-    text stays null with no lines.  Repeated rows are treated alike.
+    text stays null with no lines.  Repeated rows are treated alike.  Where the input has
+    a column of one of the new names, the new one gets an underscore at its end.
     """
+    key, length, gone, n_lines, n_dropped = free_names(
+        docs, "text_key", "text_length", "dropped", "n_lines", "n_dropped_lines"
+    )
     keyed = docs.withColumns({
-        "_text_key": F.xxhash64(text_col), "_text_length": F.coalesce(F.octet_length(text_col), F.lit(-1))
+        key: F.xxhash64(text_col), length: F.coalesce(F.octet_length(text_col), F.lit(-1))
     })
     lines = materialize(
-        keyed.select("_text_key", "_text_length", text_col)
+        keyed.select(key, length, text_col)
         .mapInArrow(
             _lines, "text_key long, text_length int, line int, leaf long, words binary, size int, ending long"
         )
@@ -69,18 +73,18 @@ def drop_recurring_lines(
     dropped = (
         _recurring_lines(lines, min_surroundings)
         .groupBy("text_key", "text_length")
-        .agg(F.collect_set("line").alias("_dropped"))
-        .selectExpr("text_key AS _text_key", "text_length AS _text_length", "_dropped")
+        .agg(F.collect_set("line").alias(gone))
+        .withColumnsRenamed({"text_key": key, "text_length": length})
     )
-    kept = f"filter(split(`{text_col}`, '\\n', -1), (line, i) -> NOT array_contains(_dropped, i))"
+    kept = f"filter(split(`{text_col}`, '\\n', -1), (line, i) -> NOT array_contains(`{gone}`, i))"
     return (
-        keyed.join(dropped, ["_text_key", "_text_length"], "left")
+        keyed.join(dropped, [key, length], "left")
         .withColumns({
-            "n_lines": F.expr(f"coalesce(size(split(`{text_col}`, '\\n', -1)), 0)").cast("long"),
-            "n_dropped_lines": F.expr("coalesce(size(_dropped), 0)").cast("long"),
-            text_col: F.expr(f"if(_dropped IS NULL, `{text_col}`, array_join({kept}, '\\n'))"),
+            n_lines: F.expr(f"coalesce(size(split(`{text_col}`, '\\n', -1)), 0)").cast("long"),
+            n_dropped: F.expr(f"coalesce(size(`{gone}`), 0)").cast("long"),
+            text_col: F.expr(f"if(`{gone}` IS NULL, `{text_col}`, array_join({kept}, '\\n'))"),
         })
-        .select(*docs.columns, "n_lines", "n_dropped_lines")
+        .select(*docs.columns, n_lines, n_dropped)
     )
 
 
@@ -88,6 +92,8 @@ def _recurring_lines(lines: DataFrame, min_surroundings: int) -> DataFrame:
     """The lines (text_key, text_length, line) whose template recurs."""
     seen = _seen_templates(lines, min_surroundings)
     endings = lines.groupBy("ending").count().where(f"count >= {min_surroundings}").select("ending", F.lit(True).alias("shared"))
+    # Spark splits the join of a frequent ending only if the other side is read from files.
+    endings = materialize(endings, "endings")
     placed = lines.select(
         "text_key", "text_length", "line", "size", "ending", F.xxhash64("leaf", "words").alias("line_key")
     ).join(seen, "line_key", "left").join(endings, "ending", "left")
