@@ -32,3 +32,25 @@ def test_loads_equal_without_adaptive_skew_handling(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     assert got == want
+
+
+def test_the_join_of_a_hot_listener_is_split(spark):
+    # Limits as small as the test tables, and no broadcasts, as with tables of full size.
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40",
+        "spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        listens = jobs.load_listens(spark, data_dir("sf0.01"))
+        listens.collect()
+        plan = listens._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true) [user_id" in plan
