@@ -8,6 +8,10 @@ the stretch around it where most words agree is measured.
 
 Words are runs of letters and digits in lower case, so punctuation and line
 breaks do not matter.
+
+Thousands of items may begin with the same instruction.  A document that holds it gives
+one row, not one for each item: an item is only listed if its passage does not lie within
+that of a better match.
 """
 
 from __future__ import annotations
@@ -53,9 +57,13 @@ class SeedIndex:
         self.present = np.zeros(1 << 22, bool)
         self.present[self.seeds >> np.uint64(42)] = True
 
-    def overlaps(self, own: np.ndarray) -> dict[int, int]:
-        """Item number and matching words of every benchmark item that the words of a text overlap."""
-        best: dict[int, int] = {}
+    def overlaps(self, own: np.ndarray) -> dict[int, tuple[int, int]]:
+        """The passages that the words of a text share with the benchmark.
+
+        Returns, by number of the best matching item, the matching words and how many
+        items match within the same passage.
+        """
+        best: dict[int, tuple[int, int, int]] = {}
         for mask in range(len(MASKS)):
             hashes = _seeds(own, mask)
             near = np.flatnonzero(self.present[hashes >> np.uint64(42)])
@@ -68,11 +76,20 @@ class SeedIndex:
                 for k in range(a, b)
             }
             for item, shift in aligned:
-                matched = _matching_words(own, self.words[item], shift)
+                matched, start, end = _best_stretch(own, self.words[item], shift)
                 needed = min(MIN_MATCHED_WORDS, MIN_ITEM_PERCENT * len(self.words[item]) / 100)
                 if matched >= needed:
-                    best[item] = max(matched, best.get(item, 0))
-        return best
+                    best[item] = max((matched, -start, end), best.get(item, (0, 0, 0)))
+        listed: dict[int, tuple[int, int]] = {}
+        for item in sorted(best, key=lambda item: (-best[item][0], item)):
+            matched, start, end = best[item]
+            for other, (_, n_items) in listed.items():
+                if start <= best[other][1] and end <= best[other][2]:
+                    listed[other] = (best[other][0], n_items + 1)
+                    break
+            else:
+                listed[item] = (matched, 1)
+        return listed
 
 
 def _seeds(own: np.ndarray, mask: int) -> np.ndarray:
@@ -85,15 +102,15 @@ def _seeds(own: np.ndarray, mask: int) -> np.ndarray:
     return mix(out)
 
 
-def _matching_words(own: np.ndarray, item: np.ndarray, shift: int) -> int:
-    """Equal words in the best stretch of an alignment, where each unequal word costs three equal ones."""
+def _best_stretch(own: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
+    """Equal words, start and end of the best stretch of an alignment, where each unequal word costs three equal ones."""
     first, last = max(0, -shift), min(len(item), len(own) - shift)
     equal = own[first + shift : last + shift] == item[first:last]
     score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISMATCH_COST))])
     lowest = np.minimum.accumulate(score)
     end = int(np.argmax(score - lowest))
     start = int(np.argmin(score[: end + 1]))
-    return int(equal[start:end].sum())
+    return int(equal[start:end].sum()), first + shift + start, first + shift + end
 
 
 def benchmark_overlaps(
@@ -101,12 +118,14 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds a passage.
 
-    Returns (id_col, item_col, n_matched_words) for every overlap of at least 12
-    matching words, or of 80 % of a shorter item.  An item must have eight words to
-    be found; null and empty texts on either side overlap with nothing.
+    Returns (id_col, item_col, n_matched_words, n_items) for every overlap of at least 12
+    matching words, or of 80 % of a shorter item.  Where several items match within one
+    passage of the document, the best one is listed and ``n_items`` counts them.  An item
+    must have eight words to be found; null and empty texts on either side overlap with
+    nothing.
     """
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (benchmark, item_col))]
-    schema = f"`{id_col}` {kinds[0]}, `{item_col}` {kinds[1]}, n_matched_words long"
+    schema = f"`{id_col}` {kinds[0]}, `{item_col}` {kinds[1]}, n_matched_words long, n_items long"
     parts = [
         docs.select(id_col, text_col).mapInArrow(_pairs_with(index, id_col, item_col), schema)
         for index in _indexes(benchmark, item_col)
@@ -132,11 +151,11 @@ def _indexes(benchmark: DataFrame, item_col: str) -> Iterator:
     n_blocks = 1 + size // MAX_INDEX_BYTES
     block = F.pmod(F.xxhash64(item_col, "text"), F.lit(n_blocks))
     for k in range(n_blocks):
-        rows = benchmark.where(block == k).select(item_col, "text").collect()
+        rows = benchmark.where(block == k).select(item_col, "text").orderBy(item_col, "text").collect()
         yield benchmark.sparkSession.sparkContext.broadcast(SeedIndex([r[0] for r in rows], [r[1] for r in rows]))
 
 
-def _rows_with_overlaps(column: pa.Array, index: SeedIndex) -> Iterator[tuple[int, dict[int, int]]]:
+def _rows_with_overlaps(column: pa.Array, index: SeedIndex) -> Iterator[tuple[int, dict[int, tuple[int, int]]]]:
     for block in blocks(column):
         found = words(block, inside=LETTERS)
         for i in range(len(block.bounds) - 1):
@@ -147,13 +166,14 @@ def _rows_with_overlaps(column: pa.Array, index: SeedIndex) -> Iterator[tuple[in
 def _pairs_with(index, id_col: str, item_col: str):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(row, *hit) for row, hits in _rows_with_overlaps(batch.column(1), index.value) for hit in hits.items()]
+            pairs = [(row, item, *hit) for row, hits in _rows_with_overlaps(batch.column(1), index.value) for item, hit in hits.items()]
             ids = batch.column(0).take(pa.array([p[0] for p in pairs], pa.int64()))
             items = pa.array([index.value.ids[p[1]] for p in pairs])
             if not pairs:
                 continue
             yield pa.RecordBatch.from_arrays(
-                [ids, items, pa.array([p[2] for p in pairs], pa.int64())], [id_col, item_col, "n_matched_words"]
+                [ids, items, *(pa.array([p[k] for p in pairs], pa.int64()) for k in (2, 3))],
+                [id_col, item_col, "n_matched_words", "n_items"],
             )
 
     return find

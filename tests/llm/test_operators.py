@@ -354,3 +354,15 @@ def test_long_documents_do_not_fill_a_shard(spark, monkeypatch):
     monkeypatch.setattr("listenlake.llm.packing.SHARD_PIECES", 50)
     packed = pack_documents(table(spark, {i: "x" * 2_000_000 for i in range(8)}))
     assert packed.groupBy("shard").count().agg({"count": "max"}).first()[0] < 100
+
+
+def test_items_that_share_an_instruction_give_one_row_for_it(spark):
+    rng = random.Random(5)
+    instruction = prose(rng, 30)
+    items = {i: f"{instruction} {prose(rng, 30)}" for i in range(300)}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    texts = {1: prose(rng, 20) + " " + instruction + " " + prose(rng, 20), 2: prose(rng, 9) + " " + items[7], 3: prose(rng, 90)}
+    found = {r.doc_id: r for r in benchmark_overlaps(table(spark, texts), benchmark).collect()}
+    assert found.keys() == {1, 2} and benchmark_overlaps(table(spark, texts), benchmark).count() == 2
+    assert found[1].n_items == 300 and 30 <= found[1].n_matched_words < 40
+    assert (found[2].item_id, found[2].n_matched_words, found[2].n_items) == (7, 60, 300)
