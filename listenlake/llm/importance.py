@@ -38,7 +38,8 @@ TEMPERATURE = 0.1
 
 
 def select_like_target(
-    docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: int | None = None
+    docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: int | None = None,
+    with_text: bool = True,
 ) -> DataFrame:
     """The documents with, as last columns, (log_importance, sampled).
 
@@ -48,12 +49,14 @@ def select_like_target(
     them: a log importance of -2 or more.  At a temperature of 0.1 the draw follows the
     importance closely.  Null and empty texts have an importance of one.  Without
     any target document every ratio is one and the draw is even.  Where the input has a
-    column of one of the new names, the new one gets an underscore at its end.
+    column of one of the new names, the new one gets an underscore at its end.  Without
+    the text, results are small enough to be written, and texts are scored once, not twice.
     """
     importance, sampled, draw = free_names(docs, "log_importance", "sampled", "draw")
     weights = _log_ratios(docs, target_ids, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    schema = StructType([*docs.schema.fields, StructField(importance, DoubleType())])
+    returned = [i for i, c in enumerate(docs.columns) if with_text or c != text_col]
+    schema = StructType([*(docs.schema[i] for i in returned), StructField(importance, DoubleType())])
     text_at = docs.columns.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +66,13 @@ def select_like_target(
                 for block in blocks(batch.column(text_at))
                 for features in _features(block)
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], schema.names)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i) for i in returned), pa.array(scores, pa.float64())], schema.names
+            )
 
     scored = docs.mapInArrow(score, schema)
+    if not with_text:
+        scored = materialize(scored, "scores")
     uniform = (F.pmod(F.xxhash64(F.col(id_col), F.lit("draw")), F.lit(1 << 40)) + 0.5) / F.lit(float(1 << 40))
     drawn = scored.withColumn(draw, F.col(importance) / TEMPERATURE - F.log(-F.log(uniform)))
     draws = materialize(drawn.select(F.col(importance).alias("log_importance"), F.col(draw).alias("draw")), "draws")

@@ -74,7 +74,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_like_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document looks like labelled good, non-toxic text, and whether it was drawn."""
     good = _table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
-    scored = select_like_target(_table(spark, tables_dir, "documents").select("doc_id", "text"), good)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = select_like_target(docs, good, with_text=False)
     return scored.select("doc_id", "log_importance", "sampled")
 
 
