@@ -166,7 +166,8 @@ def _rows_with_overlaps(column: pa.Array, index: SeedIndex) -> Iterator[tuple[in
 def _pairs_with(index, id_col: str, item_col: str):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(row, item, *hit) for row, hits in _rows_with_overlaps(batch.column(1), index.value) for item, hit in hits.items()]
+            rows = _rows_with_overlaps(batch.column(1), index.value)
+            pairs = [(row, item, *hit) for row, hits in rows for item, hit in hits.items()]
             ids = batch.column(0).take(pa.array([p[0] for p in pairs], pa.int64()))
             items = pa.array([index.value.ids[p[1]] for p in pairs])
             if not pairs:

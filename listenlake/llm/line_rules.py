@@ -87,7 +87,8 @@ def _judge_block(block: Block, with_text: bool) -> tuple[np.ndarray, list[str]]:
     line_hash = substring_hashes(sums, down, line_start, line_end)
 
     separators = _range_sums(_SEPARATORS[data], line_start, line_end)
-    final = _characters_before(data, found.end[np.maximum(last_word - 1, 0)]) if len(found.end) else np.zeros(len(line_start), int)
+    word_end = found.end[np.maximum(last_word - 1, 0)] if len(found.end) else line_end
+    final = _characters_before(data, word_end)
     failed = filled & (~np.isin(final, _CLOSING) | (3 * separators >= line_words) | _has_phrase(data, line_start))
 
     in_word = _range_sums((data & 0xC0) != 0x80, found.start, found.end)
