@@ -47,6 +47,8 @@ def taste_groups(listen_feed: DataFrame, groups: int = TASTE_GROUPS) -> DataFram
     listeners = materialize(entries.select("user_name", features.alias("features")), "taste").select(
         "user_name", array_to_vector("features").alias("features")
     )
+    if listeners.isEmpty():
+        return listeners.select("user_name", F.lit(0).alias("taste"))
     model = KMeans(k=groups, seed=1, predictionCol="taste").fit(listeners)
     return model.transform(listeners).select("user_name", "taste")
 

@@ -71,6 +71,11 @@ def test_learned_recommendations_hit_nearly_as_often_as_the_simple_list(spark):
     assert found["learned"] >= 0.7 * found["most_played"] > 0
 
 
+def test_a_feed_without_listeners_has_no_recommendations(spark):
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/listen_feed.parquet").where("user_name IS NULL")
+    assert recommend.recommend_tracks(feed).count() == 0
+
+
 def test_spans_count_each_listener_once_and_follow_new_listens(spark):
     rng = random.Random(2)
     day = lambda n: datetime.date(2024, 1, 1) + datetime.timedelta(days=n)
