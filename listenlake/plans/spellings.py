@@ -65,7 +65,8 @@ def near_spellings(listen_feed: DataFrame) -> DataFrame:
     # Names of one length find each other from both sides; one is enough.
     once = (F.length("name") < F.length("other")) | (F.col("name") < F.col("other"))
     same = [listed[c] == sought[c] for c in key]
-    pairs = listed.join(sought, [*same, once, distance > 0]).select(
+    # A names file is small, but it grows manyfold when its names are cut up, so no side is broadcast.
+    pairs = listed.hint("merge").join(sought, [*same, once, distance > 0]).select(
         listed["kind"], listed["artist_name"], "name", "other", "n_rows", "other_rows", distance.alias("distance")
     )
     first = F.col("name") < F.col("other")

@@ -116,3 +116,11 @@ def test_near_spellings_equal_all_pairs(spark):
     assert {tuple(r)[:5] for r in found} == expected and len(found) == len(expected) and len(pairs) > 100
     doubled = [r for r in found if r.kind == "track" and r.artist_name == "Artist X" and names[3] in (r.name_a, r.name_b)]
     assert all((r.rows_a if r.name_a == names[3] else r.rows_b) == 2 for r in doubled)
+
+
+def test_near_spellings_broadcast_no_names(spark):
+    # A broadcast passes through the driver, with every name cut up many times.
+    rows = spark.createDataFrame([("Artist X", "A made-up track"), ("Artist Y", "A made-up tracks")], "artist_name string, track_name string")
+    found = near_spellings(rows)
+    assert found.count() == 1
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
