@@ -1,6 +1,6 @@
 """Column expressions shared by the entity builders, loads and reports."""
 
-from listenlake.functions.keys import uuid5_url
+from listenlake.functions.keys import uuid5_url, uuid_bytes, uuid_text
 from listenlake.functions.parse import (
     integer_text,
     listen_time,
@@ -13,6 +13,8 @@ from listenlake.functions.ordering import nulls_last_key
 
 __all__ = [
     "uuid5_url",
+    "uuid_bytes",
+    "uuid_text",
     "integer_text",
     "listen_time",
     "registered_date",

@@ -1,11 +1,13 @@
 """Physical-plan properties: no Python UDFs, no nested-loop or cartesian joins, pushed-down scans."""
 
 import contextlib
+import datetime
 import io
 
 import pytest
 
 from listenlake import jobs
+from listenlake.operators.rolling import trailing_distinct_count_by
 from tests.conftest import data_dir
 
 QUERIES = [
@@ -50,3 +52,20 @@ def test_top_k_is_limited_before_the_shuffle(spark, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir("sf0.001")))
     partial = plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning"))
     assert "Partial" in plan[partial:plan.index("\n", partial)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_listens_are_dealt_out_by_month_only(spark):
+    plan = _plan(jobs.load_listens(spark, data_dir("sf0.001")))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(month" in exchanges[0]
+
+
+def test_active_users_by_group_are_not_repeated_for_each_date_of_the_window(spark):
+    days = spark.createDataFrame([("u", "X", datetime.date(2030, 1, d)) for d in (1, 3)], "user string, land string, date date")
+    counted = trailing_distinct_count_by(days, "user", ["land"])
+    assert [tuple(r)[1:] for r in counted.orderBy("date").collect()] == [("X", 1), ("X", 1)]
+    assert "sequence(" not in _plan(counted)
