@@ -8,6 +8,7 @@ import pytest
 
 from listenlake import jobs
 from listenlake.operators.rolling import trailing_distinct_count_by
+from listenlake.streaming import listens as streams
 from tests.conftest import data_dir
 
 QUERIES = [
@@ -69,3 +70,9 @@ def test_active_users_by_group_are_not_repeated_for_each_date_of_the_window(spar
     counted = trailing_distinct_count_by(days, "user", ["land"])
     assert [tuple(r)[1:] for r in counted.orderBy("date").collect()] == [("X", 1), ("X", 1)]
     assert "sequence(" not in _plan(counted)
+
+
+def test_streamed_listens_are_merged_with_one_shuffle(spark):
+    stored = spark.createDataFrame([], streams.LISTEN_STATE)
+    plan = _plan(streams.merge_listen_state(stored, stored))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
