@@ -148,14 +148,26 @@ def merge_listens_by_month(lake: Lake, current: list[str], batch: DataFrame, run
     """Upsert a batch of listens into the month folders it touches; other months keep their folders.
 
     An id fixes its listen time, hence its month, so a key can only match
-    within its own month folder.
+    within its own month folder.  Stored listens keep their values and stay where
+    they lie; only the batch, mostly small, is sent to them.
     """
+    stamp = _stamp(run_date)
 
     def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = upsert_by_key(_month(old), changes, ["id"], _stamp(run_date), "keep")
-        return merged.select(*LISTENS.columns, MONTH)
+        again = changes.select("id", F.lit(True).alias("again"))
+        updated = F.when(F.col("again"), stamp).otherwise(F.col("last_updated"))
+        stored = old.join(again, "id", "left").withColumn("last_updated", updated)
+        new = not_stored(changes, old).withColumns({"date_created": stamp, "last_updated": stamp})
+        return _month(stored.select(*LISTENS.columns).unionByName(new.select(*LISTENS.columns)))
+
+    return lake.merge_partitioned(
+        "listens", current, _month(batch), MONTH, merge, attempt, LISTENS.schema, grouped=True)
+
 
-    return lake.merge_partitioned("listens", current, _month(batch), MONTH, merge, attempt, LISTENS.schema)
+def not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``batch`` whose id is not in ``stored``, of which only the ids in the batch are sent around."""
+    known = stored.select("id").join(batch.select("id"), "id", "left_semi")
+    return batch.join(known, "id", "left_anti")
 
 
 def publish_checks(users: DataFrame, tracks: DataFrame, touched_listens: DataFrame, batch: DataFrame) -> DataFrame:
@@ -258,7 +270,7 @@ def daily_refresh(
     # Listens the day inserted: not stored before in the months it touched (an id fixes its month).
     touched_months = {_month_of(p) for p in touched}
     before = _read(spark, [p for p in old_listens if _month_of(p) in touched_months], LISTENS.schema)
-    added = batch.join(before.select("id"), "id", "left_anti").persist()
+    added = not_stored(batch, before).persist()
     step("listens")
 
     tables.update(update_marts(lake, head, tables, users, tracks, cleaned.select("id"), added, attempt))
