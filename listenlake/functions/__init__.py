@@ -1,6 +1,6 @@
 """Column expressions shared by the entity builders, loads and reports."""
 
-from listenlake.functions.keys import uuid5_url, uuid_bytes, uuid_text
+from listenlake.functions.keys import packed_key, unpacked_key, uuid5_url, uuid_bytes, uuid_text
 from listenlake.functions.parse import (
     integer_text,
     listen_time,
@@ -12,6 +12,8 @@ from listenlake.functions.numeric import rounded_percentage
 from listenlake.functions.ordering import nulls_last_key
 
 __all__ = [
+    "packed_key",
+    "unpacked_key",
     "uuid5_url",
     "uuid_bytes",
     "uuid_text",

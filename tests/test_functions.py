@@ -4,7 +4,9 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from listenlake.functions import integer_text, listen_time, loader_clean, registered_date, rounded_percentage, uuid5_url
+from listenlake.functions import (
+    integer_text, listen_time, loader_clean, packed_key, registered_date, rounded_percentage, unpacked_key, uuid5_url,
+)
 
 
 def test_uuid5_matches_python(spark):
@@ -61,3 +63,13 @@ def test_loader_cleaning(spark):
              "Null": "Null", "nan": "nan", "plain": "plain"}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     assert {r["t"]: r["c"] for r in df.select("t", loader_clean(F.col("t")).alias("c")).collect()} == cases
+
+
+def test_packed_keys_give_back_their_text(spark):
+    one = "deebd734-0400-4e77-b57d-000000008af5"
+    texts = [one, one.upper(), one + "\n", " " + one, "", "x", "Björk 坂本", "\x00", one.replace("-", "")]
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    packed = df.select("t", packed_key(F.col("t")).alias("p"))
+    rows = packed.select("t", "p", unpacked_key(F.col("p")).alias("back")).collect()
+    assert all(r.t == r.back for r in rows) and len({r.p and bytes(r.p) for r in rows}) == len(rows)
+    assert next(len(r.p) for r in rows if r.t == one) == 17

@@ -80,6 +80,13 @@ def test_streamed_listens_are_merged_with_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def test_listens_of_a_batch_are_merged_as_they_landed(spark):
+    stored = spark.createDataFrame([], streams.LISTEN_STATE)
+    batch = Tables(spark, data_dir("sf0.001")).listen_feed()
+    plan = _plan(streams.merge_listen_state(stored, streams.batch_listens(batch)))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_written_listens_that_landed_once_are_not_grouped_again(spark):
     t = Tables(spark, data_dir("sf0.001"))
     builds = DailyBuilds.of(t.listen_feed(), t.profile_feed())
