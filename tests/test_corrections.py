@@ -10,7 +10,7 @@ from listenlake import jobs
 from listenlake.plans import changes, erasure, held
 from listenlake.schemas import LISTENS
 from listenlake.session import materialize, new_work_dir
-from listenlake.sources.lake import Lake
+from listenlake.sources.lake import Lake, lies_by
 from listenlake.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -47,6 +47,21 @@ def test_no_file_of_the_lake_holds_an_erased_listener(spark, erased_lake):
         assert not found & set(ids if column == "user_id" else erased), table
 
 
+def test_rows_that_stay_are_written_as_they_lie(spark, monkeypatch):
+    lake = Lake.create(spark, new_work_dir(spark, "stay-test"))
+    rows = spark.createDataFrame([("a", "20300101"), ("b", "20300101"), ("a", "20300201")], "user_name string, run_date string")
+    folders = lake.write_table("t", rows.selectExpr("*", f"{erasure.LANDING_MONTH} AS month"), "1", "month")
+    monkeypatch.setattr(type(rows), "hint", lambda *_: pytest.fail("the rows are dealt out again"))
+    left = erasure._without(lake, "t", folders, rows.where("user_name = 'b'").select("user_name"), erasure.LANDING_MONTH, "2")
+    assert len(left) == 2 and left[0] in folders and left[1] not in folders
+    assert [r.user_name for r in spark.read.parquet(*left).orderBy("run_date").collect()] == ["a", "a"]
+
+
+def test_rows_in_order_lie_by_month(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("floor(id / 100) AS month")
+    assert lies_by(rows, "month") and not lies_by(rows.repartition(8), "month")
+
+
 def test_erasing_again_removes_nothing(erased_lake):
     _, _, first, second = erased_lake
     assert set(first) == set(erasure.REPORTED)
