@@ -36,13 +36,13 @@ def uuid5_url(text: Column) -> Column:
 
 def uuid_bytes(text: Column) -> Column:
     """The 16 bytes of a UUID made by :func:`uuid5_url`; they sort like the text and take less than half its room."""
-    return F.unhex(F.translate(text, "-", ""))
+    return F.unhex(F.replace(text, F.lit("-"), F.lit("")))
 
 
-def uuid_text(value: Column) -> Column:
-    """The text of :func:`uuid_bytes`."""
-    digits = F.lower(F.hex(value))
-    return F.concat_ws("-", *[F.substring(digits, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+def uuid_text(value: Column, first: int = 1) -> Column:
+    """The text of :func:`uuid_bytes`, which begin at byte ``first`` of ``value``."""
+    parts = ((0, 4), (4, 2), (6, 2), (8, 2), (10, 6))
+    return F.lower(F.concat_ws("-", *[F.hex(F.substring(value, first + start, n)) for start, n in parts]))
 
 
 # How the 36 characters of a UUID are written.
@@ -59,5 +59,5 @@ def packed_key(text: Column) -> Column:
 
 def unpacked_key(value: Column) -> Column:
     """The text of :func:`packed_key`."""
-    rest = F.substring(value, 2, 2**31 - 1)
-    return F.when(F.substring(value, 1, 1) == F.unhex(F.lit("00")), uuid_text(rest)).otherwise(rest.cast("string"))
+    is_uuid = F.substring(value, 1, 1) == F.unhex(F.lit("00"))
+    return F.when(is_uuid, uuid_text(value, 2)).otherwise(F.substring(value, 2, 2**31 - 1).cast("string"))

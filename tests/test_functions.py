@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions import (
     integer_text, listen_time, loader_clean, packed_key, registered_date, rounded_percentage, unpacked_key, uuid5_url,
+    uuid_bytes, uuid_text,
 )
 
 
@@ -73,3 +74,12 @@ def test_packed_keys_give_back_their_text(spark):
     rows = packed.select("t", "p", unpacked_key(F.col("p")).alias("back")).collect()
     assert all(r.t == r.back for r in rows) and len({r.p and bytes(r.p) for r in rows}) == len(rows)
     assert next(len(r.p) for r in rows if r.t == one) == 17
+
+
+def test_uuids_become_bytes_and_text_again_without_exchanging_characters(spark):
+    keys = [str(uuid.uuid5(uuid.NAMESPACE_URL, name)) for name in ("u1", "u2", "Björk 坂本")]
+    packed = spark.createDataFrame([(k,) for k in keys], "t string").select("t", uuid_bytes(F.col("t")).alias("b"))
+    rows = packed.select("t", "b", uuid_text(F.col("b")).alias("back")).collect()
+    assert all(bytes(r.b) == uuid.UUID(r.t).bytes and r.back == r.t for r in rows)
+    # Exchanging characters one by one takes several times as long, on every stored listen.
+    assert "translate(" not in packed._jdf.queryExecution().toString()
